@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -35,6 +36,12 @@ def _norm_value(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if isinstance(v, np.generic):
         return v.item()
     return v
