@@ -88,14 +88,6 @@ GROUP BY device_id
 HAVING max(time) < TIMESTAMPTZ '2025-05-31 00:00:00+00'
 """
 
-DEVICE_RANGE_STATS_SQL = """
-SELECT sensor_type, avg(sensor_val) AS average_val, min(sensor_val) AS min_val, max(sensor_val) AS max_val,
-       count(*) AS "count", min(time) AS first_time, max(time) AS last_time
-FROM sensor_readings
-WHERE device_id = 7 AND time >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND time < TIMESTAMPTZ '2025-05-01 00:00:00+00'
-GROUP BY sensor_type
-"""
-
 HOURLY_ROLLUP_FROM_AGGREGATES_SQL = """
 SELECT date_trunc('hour', window_start) AS hour, device_id, device_type, sensor_type,
        sum(average_val * "count") FILTER (WHERE average_val IS NOT NULL)
