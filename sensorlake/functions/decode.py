@@ -58,7 +58,7 @@ def lossy_text(col: str | Column) -> Column:
 
 
 def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}")
+    return F.variant_get(doc, f"$.{name}", "variant")
 
 
 def _json_type(doc: Column, name: str) -> Column:
@@ -81,8 +81,9 @@ def parsed_columns(value: str | Column = "value") -> dict[str, Column]:
     return {"_text": text, "_doc": F.try_parse_json(text)}
 
 
-def field_columns(doc: Column = F.col("_doc")) -> dict[str, Column]:
+def field_columns(doc: Column | None = None) -> dict[str, Column]:
     """Typed field values and validity flags computed from a parsed VARIANT column."""
+    doc = F.col("_doc") if doc is None else doc
     id_type = _json_type(doc, "device_id")
     val_type = _json_type(doc, "sensor_val")
     id_num = F.try_variant_get(doc, "$.device_id", "decimal(38,9)")

@@ -32,7 +32,7 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
@@ -64,12 +64,10 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
 def spark_frame(df) -> pd.DataFrame:
     rows = df.collect()
     cols = df.columns
-    data = {c: [r[i] for r in rows] for i, c in enumerate(cols)}
-    pdf = pd.DataFrame(data, columns=cols)
-    out = pd.DataFrame(index=range(len(pdf)))
-    for c in cols:
+    out = pd.DataFrame(index=range(len(rows)))
+    for i, c in enumerate(cols):
         vals = []
-        for x in pdf[c].tolist():
+        for x in (r[i] for r in rows):
             if hasattr(x, "tzinfo") and getattr(x, "tzinfo", None) is not None:
                 x = x.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
             x = _norm_value(x)
