@@ -84,7 +84,7 @@ FROM s LEFT JOIN r ON r.ws = s.window_start AND r.device_id = s.device_id
 """
 
 FAN_OUT_WINDOW_STATS_SQL = """
-SELECT make_timestamp((epoch_us(time) // 10000000 - k) * 10000000) AS window_start,
+SELECT to_timestamp((epoch_us(time) // 10000000 - k) * 10) AS window_start,
        'sliding' AS window_type, device_id, device_type, sensor_type,
        avg(sensor_val) AS average_val, min(sensor_val) AS min_val, max(sensor_val) AS max_val,
        CAST(count(*) AS INTEGER) AS "count"

@@ -39,7 +39,7 @@ SCAN_BOUNDS = ("2025-02-01T00:00:00", "2025-06-01T00:00:00")
 CHUNK_US = 7 * 86400 * 1000000
 
 TIME_PARTITIONED_TABLE_SQL = f"""
-SELECT *, make_timestamp(epoch_us(time) // {CHUNK_US} * {CHUNK_US}) AS chunk_start FROM sensor_readings
+SELECT *, to_timestamp(epoch_us(time) // {CHUNK_US} * {CHUNK_US // 1000000}) AS chunk_start FROM sensor_readings
 """
 
 TIME_RANGE_READ_SQL = """

@@ -18,7 +18,7 @@ from sensorlake.operators.windows import merge_partials, partial_states, sliding
 from sensorlake.sources.tables import readings
 
 SLIDING_WINDOW_STATS_SQL = """
-SELECT make_timestamp((epoch_us(time) // 10000000 - k) * 10000000) AS window_start,
+SELECT to_timestamp((epoch_us(time) // 10000000 - k) * 10) AS window_start,
        'sliding' AS window_type, device_id, device_type, sensor_type,
        avg(sensor_val) AS average_val, min(sensor_val) AS min_val, max(sensor_val) AS max_val,
        CAST(count(*) AS INTEGER) AS "count"
@@ -27,7 +27,7 @@ GROUP BY ALL
 """
 
 SLIDING_WINDOW_STATS_ZERO_SEEDED_SQL = """
-SELECT make_timestamp((epoch_us(time) // 10000000 - k) * 10000000) AS window_start,
+SELECT to_timestamp((epoch_us(time) // 10000000 - k) * 10) AS window_start,
        'sliding' AS window_type, device_id, device_type, sensor_type,
        coalesce(avg(sensor_val), 0.0) AS average_val,
        least(coalesce(min(sensor_val), 0.0), 0.0) AS min_val,
@@ -38,7 +38,7 @@ GROUP BY ALL
 """
 
 TUMBLING_WINDOW_STATS_SQL = """
-SELECT make_timestamp((epoch_us(time) // 60000000) * 60000000) AS window_start,
+SELECT to_timestamp((epoch_us(time) // 60000000) * 60) AS window_start,
        'tumbling' AS window_type, device_id, device_type, sensor_type,
        avg(sensor_val) AS average_val, min(sensor_val) AS min_val, max(sensor_val) AS max_val,
        CAST(count(*) AS INTEGER) AS "count"
