@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 # Event time on the wire: ISO-8601 local date-time, optional 1-6 digit fraction, no zone.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
-TIME_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 # Reject reasons, in the order the strict checks are applied.
 REJECT_REASONS = [
@@ -44,6 +43,8 @@ REJECT_REASONS = [
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
+JSON_FIELD_NAMES = ("device_id", "device_type", "sensor_type", "sensor_val", "location", "time")
+
 
 def utf8_text(col: str | Column) -> Column:
     """Bytes as text when they are valid UTF-8, else NULL."""
@@ -61,10 +62,6 @@ def _field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
-def _json_type(doc: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(doc, name))
-
-
 def _is_number(type_name: Column) -> Column:
     return type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | type_name.startswith(
         "DECIMAL"
@@ -72,40 +69,43 @@ def _is_number(type_name: Column) -> Column:
 
 
 def parsed_columns(value: str | Column = "value") -> dict[str, Column]:
-    """Intermediate columns shared by the strict and lenient decoders.
-
-    Returns expressions keyed by name; callers add them with ``withColumns`` in
-    two steps (``_doc`` first, then the rest) so the JSON is parsed once.
-    """
+    """The text of a message value and its parsed VARIANT (NULL when not JSON)."""
     text = utf8_text(value)
     return {"_text": text, "_doc": F.try_parse_json(text)}
 
 
-def field_columns(doc: Column | None = None) -> dict[str, Column]:
-    """Typed field values and validity flags computed from a parsed VARIANT column."""
+def field_columns(doc: Column | None = None, text: Column | None = None) -> dict[str, Column]:
+    """Typed field values and validity flags computed from a parsed VARIANT column.
+
+    Each field is looked up once in the document; its JSON type and typed
+    value are then read from the extracted sub-value.
+    """
     doc = F.col("_doc") if doc is None else doc
-    id_type = _json_type(doc, "device_id")
-    val_type = _json_type(doc, "sensor_val")
-    id_num = F.try_variant_get(doc, "$.device_id", "decimal(38,9)")
-    val_num = F.try_variant_get(doc, "$.sensor_val", "double")
-    time_text = F.try_variant_get(doc, "$.time", "string")
-    time_is_text = _json_type(doc, "time") == F.lit("STRING")
+    text = F.col("_text") if text is None else text
+    sub = {name: _field(doc, name) for name in JSON_FIELD_NAMES}
+    kind = {name: F.schema_of_variant(sub[name]) for name in ("device_id", "sensor_type", "sensor_val", "time")}
+    # Whole numbers in int range are exact in a double, so a double exposes a fraction.
+    id_num = F.try_variant_get(sub["device_id"], "$", "double")
+    val_num = F.try_variant_get(sub["sensor_val"], "$", "double")
+    time_text = F.try_variant_get(sub["time"], "$", "string")
     time_ok = (
-        time_is_text
+        (kind["time"] == F.lit("STRING"))
         & time_text.rlike(TIME_TEXT_PATTERN)
-        & F.try_to_timestamp(time_text, F.lit(TIME_PARSE_FORMAT)).isNotNull()
+        & time_text.try_cast("timestamp").isNotNull()
     )
     id_ok = (
-        (_is_number(id_type) | (id_type == F.lit("STRING")))
+        (_is_number(kind["device_id"]) | (kind["device_id"] == F.lit("STRING")))
         & id_num.isNotNull()
-        & ((id_num % 1) == 0)
+        & (id_num == F.floor(id_num))
         & id_num.between(INT_MIN, INT_MAX)
     )
-    val_ok = (_is_number(val_type) | (val_type == F.lit("STRING"))) & val_num.isNotNull()
-    present = {name: _field(doc, name).isNotNull() for name in ("device_id", "device_type", "sensor_type", "sensor_val", "location", "time")}
-    is_null = {name: F.is_variant_null(_field(doc, name)) for name in ("device_id", "sensor_val", "time")}
+    val_ok = (_is_number(kind["sensor_val"]) | (kind["sensor_val"] == F.lit("STRING"))) & val_num.isNotNull()
+    present = {name: sub[name].isNotNull() for name in JSON_FIELD_NAMES}
+    is_null = {name: F.is_variant_null(sub[name]) for name in ("device_id", "sensor_val", "time")}
+    # A valid JSON text that opens with a brace is an object.
+    is_object = doc.isNotNull() & F.ltrim(text).startswith("{")
     return {
-        "_is_object": F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)),
+        "_is_object": F.coalesce(is_object, F.lit(False)),
         "_all_present": present["device_id"]
         & present["device_type"]
         & present["sensor_type"]
@@ -113,7 +113,7 @@ def field_columns(doc: Column | None = None) -> dict[str, Column]:
         & present["location"]
         & present["time"],
         "_id_ok": F.coalesce(id_ok, F.lit(False)),
-        "_type_ok": F.coalesce(_json_type(doc, "sensor_type") == F.lit("STRING"), F.lit(False)),
+        "_type_ok": F.coalesce(kind["sensor_type"] == F.lit("STRING"), F.lit(False)),
         "_val_ok": F.coalesce(val_ok, F.lit(False)),
         "_time_ok": F.coalesce(time_ok, F.lit(False)),
         # Lenient view: a field that is missing or null is acceptable.
@@ -121,11 +121,11 @@ def field_columns(doc: Column | None = None) -> dict[str, Column]:
         "_val_absent": ~present["sensor_val"] | is_null["sensor_val"],
         "_time_absent": ~present["time"] | is_null["time"],
         "device_id": F.when(F.coalesce(id_ok, F.lit(False)), id_num.cast("int")),
-        "device_type": F.try_variant_get(doc, "$.device_type", "string"),
-        "sensor_type": F.try_variant_get(doc, "$.sensor_type", "string"),
+        "device_type": F.try_variant_get(sub["device_type"], "$", "string"),
+        "sensor_type": F.try_variant_get(sub["sensor_type"], "$", "string"),
         "sensor_val": F.when(F.coalesce(val_ok, F.lit(False)), val_num),
-        "location": F.try_variant_get(doc, "$.location", "string"),
-        "time": F.when(F.coalesce(time_ok, F.lit(False)), F.try_to_timestamp(time_text, F.lit(TIME_PARSE_FORMAT))),
+        "location": F.try_variant_get(sub["location"], "$", "string"),
+        "time": F.when(F.coalesce(time_ok, F.lit(False)), time_text.try_cast("timestamp")),
     }
 
 

@@ -17,21 +17,43 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import decode
 from sensorlake.functions.timebuckets import utc_date
-from sensorlake.schemas import MESSAGE_POSITION, READING_COLUMNS
+from sensorlake.schemas import READING_COLUMNS
 
 DECODED_COLUMNS = ["partition", "offset", "timestamp", *READING_COLUMNS]
 
 
+def _one_row(*columns) -> F.Column:
+    # A one-element inline: the columns become generated output, which the
+    # optimizer does not substitute into filters pushed down from above.
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed VARIANT, the typed fields, validity flags and ``reason``."""
-    parsed = messages.withColumns(decode.parsed_columns(value))
+    """Add the parsed VARIANT, the typed fields, validity flags, ``reason`` and ``_lenient_ok``.
+
+    The JSON is parsed once per record and each field is extracted once.
+    Parse and verdicts are produced by one-row ``inline`` generators, so a
+    filter on ``reason`` or ``_lenient_ok`` stays above them; pushed below a
+    plain projection, every reference in the filter would be replaced by its
+    own copy of the parse and of the field checks.
+    """
+    parsed_cols = decode.parsed_columns(value)
+    parsed = messages.select("*", _one_row(*[c.alias(n) for n, c in parsed_cols.items()]))
     fields = parsed.withColumns(decode.field_columns(F.col("_doc")))
-    return fields.withColumn("reason", decode.reject_reason())
+    return fields.select(
+        "*", _one_row(decode.reject_reason().alias("reason"), decode.lenient_keep().alias("_lenient_ok"))
+    )
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset); copies at one position are identical."""
-    return df.dropDuplicates(MESSAGE_POSITION)
+    """One row per (partition, offset).
+
+    Copies stored at one position are identical records, so their derived
+    columns are identical too and a whole-row ``distinct`` keeps one row per
+    position.  It plans as a hash aggregate on the narrow columns the caller
+    kept (``dropDuplicates`` would carry each column in a sort-based buffer).
+    """
+    return df.distinct()
 
 
 def strict_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -42,7 +64,7 @@ def strict_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def lenient_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Leniently decoded readings: missing or null fields are NULL."""
-    kept = with_decoded(messages).where(decode.lenient_keep()).select(*DECODED_COLUMNS)
+    kept = with_decoded(messages).where(F.col("_lenient_ok")).select(*DECODED_COLUMNS)
     return distinct_positions(kept) if dedupe else kept
 
 

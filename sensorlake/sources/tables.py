@@ -11,6 +11,7 @@ scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.functions.timebuckets import ensure_utc
 from sensorlake.session import table_path
@@ -37,5 +38,21 @@ def aggregate_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "aggregate_updates")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by one task; the
+    CPU-heavy JSON decoding that follows would then run on one core.  Large
+    tables already yield more splits than cores, and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # The split id is non-deterministic, so the optimizer keeps later filters
+    # (e.g. on decoded fields) above the repartition instead of pushing them
+    # back into the single scan task.
+    return df.repartition(cores).withColumn("_split", F.spark_partition_id())
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sensor_messages")
+    return spread(read_table(spark, tables_dir, "sensor_messages"))
