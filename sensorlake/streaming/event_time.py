@@ -24,6 +24,7 @@ closes all open windows at the end of a bounded input.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from pyspark.sql import types as T
 
 from sensorlake.functions.stats import finish_state, merge_state, partial_state
 from sensorlake.functions.timebuckets import MICROS_PER_SECOND
-from sensorlake.operators.messages import decode_split
+from sensorlake.functions import decode
+from sensorlake.operators.messages import DECODED_COLUMNS, with_decoded
 from sensorlake.operators.watermark import arrival_watermark, lateness_seconds, window_pairs
 from sensorlake.schemas import AGGREGATE_COLUMNS, SERIES
 from sensorlake.sinks.keyed import AppendTable
@@ -130,30 +132,41 @@ class EventTimeIngest:
         if batch_id in batch_folders(self.spark, self.state_path):
             log.info("batch %d already processed", batch_id)
             return
-        valid, refused = decode_split(batch)
-        valid = valid.persist()
+        decoded = with_decoded(batch).select(*DECODED_COLUMNS, decode.lossy_text("value").alias("value_text"), "reason")
+        decoded = decoded.persist()
+        valid = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+        refused = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).dropDuplicates(["partition", "offset"])
         try:
-            self.quarantine.append(refused.dropDuplicates(["partition", "offset"]).withColumn("batch_id", F.lit(batch_id)))
-            self.raw.append_first_arrivals(valid, batch_id)
-            state, prior_max = self._load_state(self._previous(batch_id))
-            watermarked = arrival_watermark(valid, self.delay, initial_max=prior_max)
-            pairs = window_pairs(watermarked, self.length, self.slide)
-            late = pairs.where(F.col("dropped")).select(*LATE_COLUMNS[:-1], lateness_seconds().alias("lateness"))
-            self.late.append(late.withColumn("batch_id", F.lit(batch_id)))
-            partials = (
-                pairs.where(~F.col("dropped")).groupBy("window_start", *SERIES).agg(*partial_state()).select(*STATE_SCHEMA.names)
-            )
-            merged = state.unionByName(partials).groupBy("window_start", *SERIES).agg(*merge_state())
-            batch_max = valid.agg(F.max("time")).collect()[0][0]
+            # The quarantine and the raw table do not depend on the window
+            # state; they are written by concurrent Spark jobs.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                side = [
+                    pool.submit(self.quarantine.write_batch, refused, batch_id),
+                    pool.submit(self.raw.append_first_arrivals, valid, batch_id),
+                ]
+                self._windows(valid, batch_id)
+                for future in side:
+                    future.result()
+        finally:
+            decoded.unpersist()
+
+    def _windows(self, valid: DataFrame, batch_id: int) -> None:
+        state, prior_max = self._load_state(self._previous(batch_id))
+        watermarked = arrival_watermark(valid, self.delay, initial_max=prior_max)
+        pairs = window_pairs(watermarked, self.length, self.slide)
+        late = pairs.where(F.col("dropped")).select(*LATE_COLUMNS[:-1], lateness_seconds().alias("lateness"))
+        self.late.write_batch(late, batch_id)
+        partials = pairs.where(~F.col("dropped")).groupBy("window_start", *SERIES).agg(*partial_state()).select(*STATE_SCHEMA.names)
+        merged = state.unionByName(partials).groupBy("window_start", *SERIES).agg(*merge_state()).persist()
+        try:
+            batch_max = watermarked.agg(F.max("time")).collect()[0][0]
             candidates = [t for t in (prior_max, batch_max) if t is not None]
             max_time = max(candidates) if candidates else None
-            merged = merged.persist()
             closed, still_open = self._split(merged, max_time)
             self._emit(closed, batch_id)
             self._save_state(batch_id, still_open, max_time)
-            merged.unpersist()
         finally:
-            valid.unpersist()
+            merged.unpersist()
 
     def _split(self, merged: DataFrame, max_time) -> tuple[DataFrame, DataFrame]:
         if max_time is None:
@@ -168,8 +181,7 @@ class EventTimeIngest:
         )
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
-        rows = self._stats(closed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.aggregates.append(rows)
+        self.aggregates.write_batch(self._stats(closed), batch_id)
         if self.console:
             self._stats(closed).show(20, truncate=False)
 
