@@ -177,3 +177,28 @@ def hourly_rollup(aggs: DataFrame, window_type: str = "tumbling") -> DataFrame:
         F.max("max_val").alias("max_val"),
         F.sum("count").cast("bigint").alias("count"),
     )
+
+
+MINUTES_PER_DAY = 1440
+
+
+def device_uptime(readings: DataFrame) -> DataFrame:
+    """Per device and UTC day: minutes with a reading, their share of the day, longest silence.
+
+    The active minutes of one device-day are at most 1,440, so the sorted set
+    of minute indexes is a bounded array; the longest run of silent minutes
+    (counting from midnight to the first reading and from the last to the
+    next midnight) is read from the gaps between its neighbours.
+    """
+    minute_of_day = (F.hour("time") * 60 + F.minute("time")).cast("int")
+    per_minute = readings.select("device_id", utc_date("time").alias("date"), minute_of_day.alias("m")).distinct()
+    days = per_minute.groupBy("device_id", "date").agg(F.array_sort(F.collect_list("m")).alias("_m"))
+    bounded = F.concat(F.array(F.lit(-1)), F.col("_m"), F.array(F.lit(MINUTES_PER_DAY)))
+    gaps = F.transform(F.slice(bounded, 2, MINUTES_PER_DAY + 1), lambda x, i: x - F.element_at(bounded, i + 1) - 1)
+    return days.select(
+        "device_id",
+        "date",
+        F.size("_m").cast("bigint").alias("active_minutes"),
+        (F.size("_m") / F.lit(float(MINUTES_PER_DAY))).alias("uptime_share"),
+        F.array_max(gaps).cast("int").alias("longest_gap_minutes"),
+    )

@@ -145,6 +145,16 @@ WHERE (column_name, normalised) IN (SELECT (column_name, normalised) FROM n GROU
 """
 
 
+DEVICE_UPTIME_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT device_id, CAST(time AS DATE) AS date,
+                  CAST(hour(time) * 60 + minute(time) AS INTEGER) AS m FROM sensor_readings),
+g AS (SELECT device_id, date, m, m - coalesce(lag(m) OVER (PARTITION BY device_id, date ORDER BY m), -1) - 1 AS gap FROM m)
+SELECT device_id, date, count(*) AS active_minutes, count(*) / 1440.0 AS uptime_share,
+       CAST(greatest(max(gap), 1440 - max(m) - 1) AS INTEGER) AS longest_gap_minutes
+FROM g GROUP BY device_id, date
+"""
+
+
 def sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, extremes and row count per series over the whole raw table."""
     return series.sensor_stats(readings(spark, tables_dir))
@@ -218,3 +228,8 @@ def readings_key_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor-type and location spellings that differ only in case or white space."""
     return quality.label_variants(readings(spark, tables_dir))
+
+
+def device_uptime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day: minutes with readings, uptime share and the longest silent stretch."""
+    return series.device_uptime(readings(spark, tables_dir))

@@ -24,6 +24,7 @@ CASES = [
     (plans.constraint_report, plans.CONSTRAINT_REPORT_SQL),
     (plans.aggregate_constraint_report, plans.AGGREGATE_CONSTRAINT_REPORT_SQL),
     (plans.label_variant_report, plans.LABEL_VARIANT_REPORT_SQL),
+    (plans.device_uptime_report, plans.DEVICE_UPTIME_REPORT_SQL),
 ]
 
 
@@ -55,3 +56,18 @@ def test_readings_key_dedupe(spark, tables_dir):
     # Deduplicating again changes nothing.
     again = plans.quality.dedupe_readings_by_key(out.select(*READING_COLUMNS))
     assert again.count() == out.count()
+
+
+def test_uptime_gaps_count_from_midnight(spark):
+    import datetime as dt
+
+    from sensorlake.operators.series import device_uptime
+    from sensorlake.schemas import READING_SCHEMA
+
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Readings at 00:10, 00:10:30 and 12:00: silent from 00:11 to 11:59 and from 12:01 to midnight.
+    times = [day + dt.timedelta(minutes=10), day + dt.timedelta(minutes=10, seconds=30), day + dt.timedelta(hours=12)]
+    rows = [(t, 1, "Press", "temperature", 1.0, "A") for t in times]
+    out = device_uptime(spark.createDataFrame(rows, READING_SCHEMA)).collect()[0]
+    assert out.active_minutes == 2
+    assert out.longest_gap_minutes == 719
