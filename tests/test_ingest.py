@@ -52,3 +52,54 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     raw, late = job.raw.read().count(), job.late.read().count()
     job.process(batch, 0)
     assert job.raw.read().count() == raw and job.late.read().count() == late
+
+
+def _split_by_arrival(spark, tables_dir, parts):
+    """Write the topic dump as ``parts`` files, each a contiguous range of arrival order."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sensorlake.sources.tables import read_table
+
+    rows = read_table(spark, tables_dir, "sensor_messages").withColumn(
+        "_part", F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset"))
+    )
+    folder = work_path(spark, "split-topic")
+    files = []
+    for i in range(1, parts + 1):
+        path = f"{folder}/part{i}"
+        rows.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+        files.append(path)
+    return folder, files
+
+
+def _windows_of(job):
+    return spark_frame(job.windows())
+
+
+def test_many_micro_batches_equal_one_replay(spark, small_dir):
+    from sensorlake.sources.topic import TopicSource
+
+    single = EventTimeIngest(spark, work_path(spark, "one-batch"), console=False)
+    single.run_to_end(topic_dump(small_dir), work_path(spark, "one-batch-ck"))
+    _, files = _split_by_arrival(spark, small_dir, 4)
+    staged = work_path(spark, "staged-topic")
+    import shutil
+
+    def copy(src, name):
+        shutil.copytree(src.removeprefix("file:"), f"{staged.removeprefix('file:')}/{name}")
+
+    copy(files[0], "f1")
+    copy(files[1], "f2")
+    source = TopicSource("parquet", path=staged, options={"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+    base, checkpoint = work_path(spark, "many-batches"), work_path(spark, "many-batches-ck")
+    # First run sees two files, then stops; the rest arrives and the job resumes from its checkpoint.
+    first = EventTimeIngest(spark, base, console=False)
+    first.start(source, checkpoint, {"availableNow": True}).awaitTermination()
+    copy(files[2], "f3")
+    copy(files[3], "f4")
+    resumed = EventTimeIngest(spark, base, console=False)
+    resumed.run_to_end(source, checkpoint)
+    assert len(resumed.aggregates.batch_ids()) >= 4
+    assert_same_rows(_windows_of(resumed), _windows_of(single))
+    assert resumed.raw.read().count() == single.raw.read().count()
