@@ -34,7 +34,7 @@ def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     The JSON is parsed once per record and each field is extracted once.
     Parse and verdicts are produced by one-row ``inline`` generators, so a
     filter on ``reason`` or ``_lenient_ok`` stays above them; pushed below a
-    plain projection, every reference in the filter would be replaced by its
+    plain projection, every use of them in the filter would be replaced by its
     own copy of the parse and of the field checks.
     """
     parsed_cols = decode.parsed_columns(value)

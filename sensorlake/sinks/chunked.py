@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.functions.timebuckets import MICROS_PER_DAY, chunk_start, ts_lit, utc
+from sensorlake.functions.timebuckets import chunk_start, ts_lit, utc
 from sensorlake.operators.retention import expired_chunk_starts
 
 
@@ -105,7 +105,3 @@ class ChunkedTable:
                 self._written.discard(folder)
                 dropped.append(start)
         return sorted(dropped)
-
-    @staticmethod
-    def chunk_width_micros(chunk_days: int) -> int:
-        return chunk_days * MICROS_PER_DAY

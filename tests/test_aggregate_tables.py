@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches_sql, assert_same_rows, spark_frame
 from sensorlake.plans import aggregate_tables as plans
-from sensorlake.schemas import AGGREGATE_COLUMNS, AGGREGATE_SCHEMA
+from sensorlake.schemas import AGGREGATE_SCHEMA
 from sensorlake.session import work_path
 from sensorlake.sinks.keyed import KeyedTable
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_matches_sql
 from sensorlake.operators import messages as ops
