@@ -103,3 +103,28 @@ def test_many_micro_batches_equal_one_replay(spark, small_dir):
     assert len(resumed.aggregates.batch_ids()) >= 4
     assert_same_rows(_windows_of(resumed), _windows_of(single))
     assert resumed.raw.read().count() == single.raw.read().count()
+
+
+def test_spark_watermarked_windows_emit_closed_windows_once(spark, small_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from sensorlake.operators.messages import strict_readings
+    from sensorlake.operators.windows import sliding_stats
+    from sensorlake.plans.ingest import collect_stream
+    from sensorlake.sources.tables import messages
+    from sensorlake.sources.topic import read_topic
+    from sensorlake.streaming.windows import watermarked_window_stream
+
+    stream = strict_readings(read_topic(spark, topic_dump(small_dir)), dedupe=False)
+    emitted = spark_frame(collect_stream(spark, watermarked_window_stream(stream), "native-windows"))
+    # One micro-batch holds the whole dump, so nothing is late; the windows the
+    # final watermark closed are the batch windows ending by then, each once.
+    valid = strict_readings(messages(spark, small_dir), dedupe=False)
+    watermark = valid.agg(F.max("time")).collect()[0][0] - dt.timedelta(seconds=5)
+    closed = sliding_stats(valid).where(
+        F.col("window_start") + F.expr("INTERVAL 60 SECONDS") <= F.lit(watermark)
+    )
+    assert len(emitted) > 0
+    assert_same_rows(emitted, spark_frame(closed))
