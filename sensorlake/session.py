@@ -38,10 +38,21 @@ def build_session(
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    prepare(spark)
     return spark
 
 
+def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    The clock is UTC (dates, hours and literals are UTC calendar values), and a
+    JSON object that repeats a key keeps its last value, as common JSON
+    readers do, instead of failing to parse.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timebuckets import ensure_utc
+from sensorlake.session import prepare
 from sensorlake.session import table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

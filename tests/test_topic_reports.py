@@ -109,3 +109,11 @@ def test_strict_and_quarantine_partition_the_records(spark, tables_dir):
 def test_no_python_in_decode_plan(spark, small_dir):
     plan = plans.decode_strict(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_repeated_key_keeps_last_value(spark):
+    # Made-up message that names device_id twice.
+    body = '{"device_id": 1, "device_type": "Press", "sensor_type": "temperature", "sensor_val": 1.5, ' \
+           '"location": null, "time": "2024-01-01T00:00:01", "device_id": 2}'
+    row = ops.strict_readings(_message(spark, [body])).collect()[0]
+    assert row.device_id == 2
