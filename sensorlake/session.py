@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Reliable checkpoints (the arrival-order watermark writes one per run or
+    # micro-batch) are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
