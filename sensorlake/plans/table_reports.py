@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import quality, series
+from sensorlake.operators import gaps, quality, series
 from sensorlake.sources.tables import aggregates, readings
 
 AS_OF = "2025-06-01T00:00:00"
@@ -155,6 +155,18 @@ FROM g GROUP BY device_id, date
 """
 
 
+SENSOR_GAP_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT device_id, sensor_type, time FROM sensor_readings),
+g AS (SELECT device_id, sensor_type, lag(time) OVER (PARTITION BY device_id, sensor_type ORDER BY time) AS gap_start,
+             time AS gap_end FROM t),
+s AS (SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds FROM g WHERE gap_start IS NOT NULL),
+m AS (SELECT device_id, sensor_type, quantile_disc(gap_seconds, 0.5) AS median_interval_s FROM s GROUP BY ALL)
+SELECT s.device_id, s.sensor_type, gap_start, gap_end, gap_seconds, median_interval_s
+FROM s JOIN m ON s.device_id = m.device_id AND s.sensor_type = m.sensor_type
+WHERE gap_seconds > 5 * median_interval_s
+"""
+
+
 def sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, extremes and row count per series over the whole raw table."""
     return series.sensor_stats(readings(spark, tables_dir))
@@ -233,3 +245,8 @@ def label_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_uptime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day: minutes with readings, uptime share and the longest silent stretch."""
     return series.device_uptime(readings(spark, tables_dir))
+
+
+def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in a series longer than five times its median interval (connectivity or sensor drop-outs)."""
+    return gaps.long_gaps(readings(spark, tables_dir), factor=5.0)

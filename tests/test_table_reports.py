@@ -25,6 +25,7 @@ CASES = [
     (plans.aggregate_constraint_report, plans.AGGREGATE_CONSTRAINT_REPORT_SQL),
     (plans.label_variant_report, plans.LABEL_VARIANT_REPORT_SQL),
     (plans.device_uptime_report, plans.DEVICE_UPTIME_REPORT_SQL),
+    (plans.sensor_gap_report, plans.SENSOR_GAP_REPORT_SQL),
 ]
 
 
@@ -71,3 +72,12 @@ def test_uptime_gaps_count_from_midnight(spark):
     out = device_uptime(spark.createDataFrame(rows, READING_SCHEMA)).collect()[0]
     assert out.active_minutes == 2
     assert out.longest_gap_minutes == 719
+
+
+@pytest.mark.parametrize("slices", [1, 3, 16])
+def test_gaps_independent_of_slicing(spark, small_dir, slices):
+    from oracle import assert_same_rows
+    from sensorlake.operators.gaps import consecutive_gaps
+
+    base = spark_frame(consecutive_gaps(readings(spark, small_dir), slices=1))
+    assert_same_rows(spark_frame(consecutive_gaps(readings(spark, small_dir), slices=slices)), base)
