@@ -170,9 +170,11 @@ def message_volume(messages: DataFrame) -> DataFrame:
     per_key = positions.groupBy(utc_date("timestamp").alias("date"), decode.lossy_text("key").alias("key_text")).agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("partition").alias("partitions")
     )
-    # One row per key and day: the per-day window runs over the aggregate, not the records.
-    day_total = F.sum("messages").over(Window.partitionBy("date"))
-    return per_key.select("date", "key_text", "messages", (F.col("messages") / day_total).alias("share"), "partitions")
+    # Day totals are one row per date; joining them back keeps a day's keys spread over tasks.
+    totals = per_key.groupBy("date").agg(F.sum("messages").alias("_day"))
+    return per_key.join(totals, "date").select(
+        "date", "key_text", "messages", (F.col("messages") / F.col("_day")).alias("share"), "partitions"
+    )
 
 
 def first_arrival_per_key(readings: DataFrame, key: list[str] = ("time", "device_id", "sensor_type")) -> DataFrame:
