@@ -38,6 +38,7 @@ from sensorlake.operators.watermark import arrival_watermark, lateness_seconds,
 from sensorlake.schemas import AGGREGATE_COLUMNS, SERIES
 from sensorlake.sinks.keyed import AppendTable
 from sensorlake.sinks.raw import RawReadingsTable, batch_folders, with_retries
+from sensorlake.sources.tables import spread
 from sensorlake.sources.topic import TopicSource, read_topic
 
 log = logging.getLogger(__name__)
@@ -132,8 +133,12 @@ class EventTimeIngest:
         if batch_id in batch_folders(self.spark, self.state_path):
             log.info("batch %d already processed", batch_id)
             return
-        decoded = with_decoded(batch).select(*DECODED_COLUMNS, decode.lossy_text("value").alias("value_text"), "reason")
+        decoded = with_decoded(spread(batch)).select(
+            *DECODED_COLUMNS, decode.lossy_text("value").alias("value_text"), "reason"
+        )
+        # Decoded once, before the concurrent writers below start reading it.
         decoded = decoded.persist()
+        decoded.count()
         valid = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
         refused = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).dropDuplicates(["partition", "offset"])
         try:
@@ -155,7 +160,8 @@ class EventTimeIngest:
         watermarked = arrival_watermark(valid, self.delay, initial_max=prior_max)
         pairs = window_pairs(watermarked, self.length, self.slide)
         late = pairs.where(F.col("dropped")).select(*LATE_COLUMNS[:-1], lateness_seconds().alias("lateness"))
-        self.late.write_batch(late, batch_id)
+        # One row per (record, window): positions are already distinct.
+        self.late.write_batch(late, batch_id, distinct=False)
         partials = pairs.where(~F.col("dropped")).groupBy("window_start", *SERIES).agg(*partial_state()).select(*STATE_SCHEMA.names)
         merged = state.unionByName(partials).groupBy("window_start", *SERIES).agg(*merge_state()).persist()
         try:
@@ -181,7 +187,8 @@ class EventTimeIngest:
         )
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
-        self.aggregates.write_batch(self._stats(closed), batch_id)
+        # One row per window and series, from the merged state.
+        self.aggregates.write_batch(self._stats(closed), batch_id, distinct=False)
         if self.console:
             self._stats(closed).show(20, truncate=False)
 
