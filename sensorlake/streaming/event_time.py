@@ -157,7 +157,8 @@ class EventTimeIngest:
 
     def _windows(self, valid: DataFrame, batch_id: int) -> None:
         state, prior_max = self._load_state(self._previous(batch_id))
-        watermarked = arrival_watermark(valid, self.delay, initial_max=prior_max)
+        # Used three times below (late pairs, partial states, batch maximum).
+        watermarked = arrival_watermark(valid, self.delay, initial_max=prior_max).persist()
         pairs = window_pairs(watermarked, self.length, self.slide)
         late = pairs.where(F.col("dropped")).select(*LATE_COLUMNS[:-1], lateness_seconds().alias("lateness"))
         # One row per (record, window): positions are already distinct.
@@ -173,6 +174,7 @@ class EventTimeIngest:
             self._save_state(batch_id, still_open, max_time)
         finally:
             merged.unpersist()
+            watermarked.unpersist()
 
     def _split(self, merged: DataFrame, max_time) -> tuple[DataFrame, DataFrame]:
         if max_time is None:
