@@ -99,3 +99,20 @@ def test_chunk_expiry_only_touches_own_folders(spark, small_dir):
     after = table.chunk_starts()
     assert dropped and set(after) == set(before) - set(dropped)
     assert all(str(d) < "2025-03-03" for d in dropped)
+
+
+def test_retention_hand_case(spark):
+    import datetime as dt
+
+    from sensorlake.operators.retention import retain_chunks, retain_exact
+
+    start = dt.datetime(2024, 1, 11, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(hours=h), 1, "Press", "temperature", float(h), "A") for h in (0, 6, 11, 12, 18, 30)]
+    df = spark.createDataFrame(rows, READING_SCHEMA)
+    as_of = "2024-04-10T12:00:00"  # cutoff 90 days earlier: 2024-01-11 12:00
+    chunk_kept = sorted(r.sensor_val for r in retain_chunks(df, as_of, 90, chunk_days=1).collect())
+    exact_kept = sorted(r.sensor_val for r in retain_exact(df, as_of, 90).collect())
+    assert chunk_kept == [0.0, 6.0, 11.0, 12.0, 18.0, 30.0]
+    assert exact_kept == [12.0, 18.0, 30.0]
+    later = "2024-04-11T00:00:00"  # cutoff 2024-01-12 00:00: the chunk of January 11 has ended
+    assert sorted(r.sensor_val for r in retain_chunks(df, later, 90, chunk_days=1).collect()) == [30.0]

@@ -73,15 +73,16 @@ def test_sliding_matches_sql(spark, tables_dir):
 def test_sliding_counts_sum_to_six_times_rows(spark, tables_dir):
     from sensorlake.sources.tables import readings
 
-    rows = readings(spark, tables_dir).groupBy("device_id", "device_type", "sensor_type").count()
-    sums = plans.sliding_window_stats(spark, tables_dir).groupBy("device_id", "device_type", "sensor_type").agg(
-        F.sum("count").alias("total")
-    )
-    bad = rows.join(sums, ["device_id", "device_type", "sensor_type"], "full_outer").where(
-        ~(F.col("total") == F.col("count") * 6)
-    )
-    # NULL device_type groups do not join on equality; compare those separately.
-    assert bad.where(F.col("device_type").isNotNull()).count() == 0
+    keys = ["device_id", "device_type", "sensor_type"]
+    rows = readings(spark, tables_dir).groupBy(*keys).count().alias("r")
+    sums = plans.sliding_window_stats(spark, tables_dir).groupBy(*keys).agg(F.sum("count").alias("total")).alias("s")
+    # NULL device_type is a group of its own, so the series match null-safely.
+    cond = F.col("r.device_id").eqNullSafe(F.col("s.device_id"))
+    for c in keys[1:]:
+        cond = cond & F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}"))
+    joined = rows.join(sums, cond, "full_outer")
+    assert joined.count() == rows.count()
+    assert joined.where(~F.coalesce(F.col("total") == F.col("count") * 6, F.lit(False))).count() == 0
 
 
 def test_zero_seeded_matches_sql(spark, tables_dir):
@@ -96,3 +97,10 @@ def test_tumbling_matches_sql(spark, tables_dir):
 
 def test_merge_partial_matches_sql(spark, tables_dir):
     assert_matches_sql(plans.merge_partial_stats(spark, tables_dir), tables_dir, plans.MERGE_PARTIAL_STATS_SQL)
+
+
+def test_sliding_plan_is_one_shuffle_with_pruned_scan(spark, small_dir):
+    plan = plans.sliding_window_stats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_avg" in plan and "Expand" in plan
+    assert "ReadSchema: struct<time:timestamp,device_id:int,device_type:string,sensor_type:string,sensor_val:double>" in plan
