@@ -116,3 +116,13 @@ def test_retention_hand_case(spark):
     assert exact_kept == [12.0, 18.0, 30.0]
     later = "2024-04-11T00:00:00"  # cutoff 2024-01-12 00:00: the chunk of January 11 has ended
     assert sorted(r.sensor_val for r in retain_chunks(df, later, 90, chunk_days=1).collect()) == [30.0]
+
+
+def test_upsert_statement_shape():
+    from sensorlake.sinks.jdbc import upsert_statement
+
+    sql = upsert_statement("sensor_aggregates", "staging", ["window_start", "device_id", "count"], ["window_start", "device_id"])
+    assert sql == (
+        'INSERT INTO sensor_aggregates ("window_start", "device_id", "count") SELECT "window_start", "device_id", "count" '
+        'FROM staging ON CONFLICT ("window_start", "device_id") DO UPDATE SET "count" = EXCLUDED."count"'
+    )
