@@ -131,14 +131,11 @@ def field_columns(doc: Column | None = None, text: Column | None = None) -> dict
 
 def reject_reason() -> Column:
     """First failing strict check, or NULL for a valid message (needs ``field_columns``)."""
-    return (
-        F.when(~F.col("_is_object"), F.lit("not_json"))
-        .when(~F.col("_all_present"), F.lit("missing_field"))
-        .when(~F.col("_id_ok"), F.lit("bad_device_id"))
-        .when(~F.col("_type_ok"), F.lit("bad_sensor_type"))
-        .when(~F.col("_val_ok"), F.lit("bad_sensor_val"))
-        .when(~F.col("_time_ok"), F.lit("bad_time"))
-    )
+    passed = ["_is_object", "_all_present", "_id_ok", "_type_ok", "_val_ok", "_time_ok"]
+    verdict = None
+    for flag, reason in zip(passed, REJECT_REASONS):
+        verdict = (F.when if verdict is None else verdict.when)(~F.col(flag), F.lit(reason))
+    return verdict
 
 
 def lenient_keep() -> Column:

@@ -76,16 +76,6 @@ def quarantine(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return distinct_positions(refused) if dedupe else refused
 
 
-def decode_split(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid readings, quarantined records) from one decoding of the input."""
-    decoded = with_decoded(messages)
-    valid = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
-    refused = decoded.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", decode.lossy_text("value").alias("value_text"), "reason"
-    )
-    return valid, refused
-
-
 def reject_summary(messages: DataFrame) -> DataFrame:
     """Daily refused records per reason, with their share of that day's records."""
     per_record = distinct_positions(with_decoded(messages).select("partition", "offset", "timestamp", "reason"))

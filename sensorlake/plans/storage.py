@@ -21,6 +21,7 @@ from sensorlake.sinks.chunked import ChunkedTable
 from sensorlake.sinks.lake import (
     ExportVerificationError,
     compare_checksums,
+    configure_storage,
     path_reachable,
     row_diff,
     write_partitioned,
@@ -229,8 +230,6 @@ def lake_snapshot_write(
     storage_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write the lake readings to ``target`` partitioned by an expression of time (default: UTC hour)."""
-    from sensorlake.sinks.lake import configure_storage
-
     configure_storage(spark, storage_options)
     target = target or work_path(spark, "lake_snapshot")
     part = partition_expr if partition_expr is not None else floor_micros("time", MICROS_PER_HOUR)

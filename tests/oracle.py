@@ -68,12 +68,7 @@ def spark_frame(df) -> pd.DataFrame:
     for i, c in enumerate(cols):
         vals = []
         for x in (r[i] for r in rows):
-            if hasattr(x, "tzinfo") and getattr(x, "tzinfo", None) is not None:
-                x = x.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-            x = _norm_value(x)
-            if isinstance(x, __import__("datetime").datetime):
-                x = pd.Timestamp(x)
-            vals.append(x)
+            vals.append(_norm_value(x))
         out[c] = pd.Series(vals, dtype=object)
     return out
 
