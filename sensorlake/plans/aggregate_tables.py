@@ -163,7 +163,7 @@ def deliver_once(rows: DataFrame, sinks: list) -> DataFrame:
     return rows
 
 
-def fan_out_window_stats(spark: SparkSession, tables_dir: str, console: bool = False) -> DataFrame:
+def fan_out_window_stats(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
     """Sliding statistics computed once and delivered to the aggregates table and the console."""
     rows = sliding_stats(readings(spark, tables_dir).where(F.col("device_id").isNotNull()))
     target = AppendTable(spark, work_path(spark, "fan_out_aggregates"))
