@@ -202,3 +202,25 @@ def device_uptime(readings: DataFrame) -> DataFrame:
         (F.size("_m") / F.lit(float(MINUTES_PER_DAY))).alias("uptime_share"),
         F.array_max(gaps).cast("int").alias("longest_gap_minutes"),
     )
+
+
+def drift(readings: DataFrame, since, min_days: int = 7) -> DataFrame:
+    """Per (device_id, sensor_type): least-squares slope of daily means from ``since`` on.
+
+    Daily means are one row per series and day; the regression is a single
+    aggregation of sums over them, so no series is gathered in one place.
+    """
+    v = F.col("sensor_val")
+    daily = (
+        readings.where(v.isNotNull() & (F.col("time") >= ts_lit(since)))
+        .groupBy("device_id", "sensor_type", utc_date("time").alias("date"))
+        .agg(F.avg(v).alias("mean"))
+        .withColumn("day", F.datediff("date", F.lit("1970-01-01").cast("date")).cast("double"))
+    )
+    fitted = daily.groupBy("device_id", "sensor_type").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.regr_slope("mean", "day").alias("slope_per_day"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    return fitted.where(F.col("days") >= min_days)

@@ -167,6 +167,18 @@ WHERE gap_seconds > 5 * median_interval_s
 """
 
 
+SENSOR_DRIFT_REPORT_SQL = """
+WITH d AS (SELECT device_id, sensor_type, CAST(time AS DATE) AS date, avg(sensor_val) AS mean
+           FROM sensor_readings
+           WHERE sensor_val IS NOT NULL AND time >= TIMESTAMPTZ '2025-03-03 00:00:00+00'
+           GROUP BY ALL)
+SELECT device_id, sensor_type, count(*) AS days,
+       regr_slope(mean, CAST(date - DATE '1970-01-01' AS DOUBLE)) AS slope_per_day,
+       min(date) AS first_date, max(date) AS last_date
+FROM d GROUP BY ALL HAVING count(*) >= 7
+"""
+
+
 def sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, extremes and row count per series over the whole raw table."""
     return series.sensor_stats(readings(spark, tables_dir))
@@ -250,3 +262,8 @@ def device_uptime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps in a series longer than five times its median interval (connectivity or sensor drop-outs)."""
     return gaps.long_gaps(readings(spark, tables_dir), factor=5.0)
+
+
+def sensor_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope of each series' daily mean over the 90 days before 2025-06-01, to catch slow drift."""
+    return series.drift(readings(spark, tables_dir), "2025-03-03T00:00:00", min_days=7)

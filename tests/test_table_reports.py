@@ -26,6 +26,7 @@ CASES = [
     (plans.label_variant_report, plans.LABEL_VARIANT_REPORT_SQL),
     (plans.device_uptime_report, plans.DEVICE_UPTIME_REPORT_SQL),
     (plans.sensor_gap_report, plans.SENSOR_GAP_REPORT_SQL),
+    (plans.sensor_drift_report, plans.SENSOR_DRIFT_REPORT_SQL),
 ]
 
 
