@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tokens import PieceTokenizer
+from sensorlake.llm.tokens import piece_tokenizer
 from sensorlake.llm.words import in_slices
 from sensorlake.session import table_path, work_path
 
@@ -42,7 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTokenizer(tokenizer)
+        pieces = piece_tokenizer(tokenizer)
         for batch in batches:
             for part in in_slices(batch, "text"):
                 ids, count = pieces.encode(part.column("text"))

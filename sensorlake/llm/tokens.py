@@ -3,7 +3,7 @@
 A byte-level vocabulary first splits a text into pieces (words with a leading
 space, numbers, punctuation, white space) and then encodes each piece by itself.
 The split is done here for a whole column with array operations, and each distinct
-piece is encoded once per task, so common words cost a table lookup.  The ids are
+piece is encoded once by a worker, so common words cost a table lookup.  The ids are
 those that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 """
 
@@ -24,7 +24,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: English endings that are pieces of their own after an apostrophe.
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
-#: Distinct pieces that a task remembers before it starts afresh.
+#: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 
@@ -81,7 +81,23 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
-        self.known: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Pieces met so far: their codes, rising, and where the ids of each begin and end."""
+        self.codes = np.zeros(0, np.uint64)
+        self.begin = self.end = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        end = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + len(self.ids)
+        begin = np.append(len(self.ids), end[:-1])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, end[-1] - begin[0]))
+        place = np.searchsorted(self.codes, codes)
+        self.codes, self.begin, self.end = (
+            np.insert(old, place, new) for old, new in ((self.codes, codes), (self.begin, begin), (self.end, end))
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; null is empty."""
@@ -106,17 +122,22 @@ class PieceTokenizer:
         total = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(_characters()[1][chars] * up[: len(chars)], out=total[1:])
         codes, first, piece = np.unique((total[end] - total[start]) * down[start], return_index=True, return_inverse=True)
-        keys = codes.tolist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        strings = [joined[start[first[i]] : end[first[i]]] for i in new]
-        for i, found in zip(new, self.tokenizer.encode_batch(strings, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = found.ids
-        ids = [self.known[key] for key in keys]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, size.sum())
-        count = size[piece]
-        at = np.repeat((np.cumsum(size) - size)[piece] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        if len(self.codes) > REMEMBERED:
+            self._forget()
+        new = np.ones(len(codes), bool)
+        if len(self.codes):
+            new = self.codes[np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)] != codes
+        if new.any():
+            spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
+            self._learn(codes[new], [joined[a:b] for a, b in spans])
+        known = np.searchsorted(self.codes, codes)[piece]
+        count = self.end[known] - self.begin[known]
+        at = np.repeat(self.begin[known] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         row = np.array(rows)[np.searchsorted(begins, start, side="right") - 1]
-        return flat[at], np.bincount(row, count, len(texts)).astype(np.int64)
+        return self.ids[at], np.bincount(row, count, len(texts)).astype(np.int64)
+
+
+@cache
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The tokenizer of a vocabulary file, which keeps what it has met for later tasks."""
+    return PieceTokenizer(path)
