@@ -27,7 +27,7 @@ from sensorlake.session import table_path, work_path
 
 BINS = 1 << 16
 #: Documents of each label that the target model and the cut are learned from at most.
-SAMPLE = 4000
+SAMPLE = 2000
 #: Added to a bin's count in the target and to the count that the raw text lets expect.
 SMOOTHING = 8.0
 #: Bad documents drawn that weigh as much as one good document lost.
@@ -59,6 +59,11 @@ def _importance(ratio: np.ndarray, texts: pa.Array) -> np.ndarray:
     return np.bincount(row, ratio[bins], len(texts)) / np.maximum(count, 1)
 
 
+def _parts(texts: list[str]) -> Iterator[pa.Array]:
+    for part in in_slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
+        yield part.column("text")
+
+
 def raw_counts(documents: DataFrame) -> np.ndarray:
     """How often each bin occurs in all texts."""
 
@@ -87,14 +92,14 @@ def learn(documents: DataFrame, texts: list[str], good: np.ndarray) -> Weights:
     model = np.flatnonzero(good)[::2]
     if not len(model) or not raw.any():
         return Weights(np.zeros(BINS), 0.0)
-    target = np.bincount(_bins(pa.array([texts[i] for i in model], pa.string()))[0], minlength=BINS)
+    target = sum(np.bincount(_bins(part)[0], minlength=BINS) for part in _parts([texts[i] for i in model]))
     expected = target.sum() * raw / raw.sum()
     ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING))
     judged = np.delete(np.arange(len(texts)), model)
     good = good[judged]
-    if good.all():
+    if good.all():  # also if none is left to judge by
         return Weights(ratio, -np.inf)
-    score = _importance(ratio, pa.array([texts[i] for i in judged], pa.string()))
+    score = np.concatenate([_importance(ratio, part) for part in _parts([texts[i] for i in judged])])
     order = np.argsort(score)
     lost = np.r_[0, np.cumsum(good[order])]
     taken = np.r_[np.cumsum(~good[order][::-1])[::-1], 0]

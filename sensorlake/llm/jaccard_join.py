@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
-from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, needed_tokens, shared_tokens, token_sets
+from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, least_common, shared_tokens, token_sets
 from sensorlake.llm.words import NOT_SPACE, as_list, in_slices, mix, runs, split_words
 from sensorlake.session import table_path, work_path
 
@@ -50,9 +50,22 @@ def _name_sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(name, "doc_id long, n_shingles long, name long")
 
 
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in in_slices(batch, "text"):
+            sets = shingle_sets(part)
+            tokens = as_list(pa.array(sets.token.view(np.int64)), sets.size)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["document", "tokens"])
+
+
 def index_keys(size: int, tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Keys under which a set is indexed; ``tokens`` are ordered from rare to frequent."""
-    needed = int(needed_tokens(np.int64(size)))
+    """Keys under which a set is indexed.
+
+    ``tokens`` are those that other sets have too, ordered from rare to frequent.
+    """
+    needed = int(least_common(np.int64(size)))
+    if len(tokens) < needed:
+        return np.zeros(0, np.uint64)
     keys = []
     if size < SINGLE_BELOW or size > SINGLE_ABOVE:
         keys.append(mix(tokens[: len(tokens) - needed + 1]))
@@ -67,9 +80,9 @@ def index_keys(size: int, tokens: np.ndarray, frequent: np.ndarray) -> np.ndarra
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """``key, document`` for every set; ``sets`` has ``document, size, tokens``."""
-    single = sets.select("document", "size", F.explode("tokens").alias("token"))
-    ranked = single.join(single.groupBy("token").agg(F.count("*").alias("sets")), "token")
+    """``key, document`` for every set; ``sets`` has ``document, tokens``."""
+    single = sets.select("document", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    ranked = single.join(single.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token")
     ranked = ranked.groupBy("document", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("ranked"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,28 +157,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = spark.read.parquet(path)
     first = named.where("n_shingles > 0 and doc_id is not null").groupBy("name", "n_shingles").agg(F.min("doc_id").alias("document"))
 
-    path = work_path(spark, "similar-sets")
     possible = shared_tokens(documents.where("doc_id is not null").select("text"), shingle_sets)
-    possible.join(first.withColumnRenamed("n_shingles", "size"), ["name", "size"]).select("document", "size", "tokens").write.parquet(path)
-    possible = spark.read.parquet(path)
+    possible = possible.join(first, (possible["name"] == first["name"]) & (F.col("size") == F.col("n_shingles"))).select("document")
+    path = work_path(spark, "whole-sets")
+    documents.join(possible, F.col("doc_id") == F.col("document")).mapInArrow(_whole_sets, "document long, tokens array<long>").write.parquet(path)
+    sets = spark.read.parquet(path)
 
     path = work_path(spark, "candidate-index")
-    _index(possible).write.parquet(path)
+    _index(sets).write.parquet(path)
     index = spark.read.parquet(path)
     hubs = index.groupBy("key").agg(F.min("document").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     clusters = components(index.join(hubs, "key").select(F.col("document").alias("a"), F.col("hub").alias("b")))
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_slices(batch, "text"):
-                sets = shingle_sets(part)
-                tokens = as_list(pa.array(sets.token.view(np.int64)), sets.size)
-                yield pa.RecordBatch.from_arrays([part.column("cluster"), part.column("doc_id"), tokens], ["cluster", "document", "tokens"])
-
-    texts = documents.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    path = work_path(spark, "whole-sets")
-    texts.mapInArrow(whole_sets, "cluster long, document long, tokens array<long>").write.parquet(path)
-    groups = components(_compare(spark.read.parquet(path)))
+    sets = sets.join(clusters.select(F.col("node").alias("document"), F.col("component").alias("cluster")), "document")
+    groups = components(_compare(sets))
 
     groups = first.join(groups, F.col("document") == F.col("node"), "left")
     groups = groups.select("name", "n_shingles", F.coalesce("component", "document").alias("group"))

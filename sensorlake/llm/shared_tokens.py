@@ -74,7 +74,7 @@ def _packed(group: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     order = np.argsort(group, kind="stable")
     names, first = np.unique(group[order], return_index=True)
     ends = np.append(first[1:], len(group))
-    data = [[c[order][a:b].tobytes() for a, b in zip(first, ends, strict=True)] for c in columns]
+    data = [[c[a:b].tobytes() for a, b in zip(first, ends, strict=True)] for c in (c[order] for c in columns)]
     return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *(pa.array(d, pa.binary()) for d in data)], ["part", "tokens", "names", "sizes"])
 
 
@@ -140,5 +140,14 @@ def shared_tokens(texts: DataFrame, sets_of: Callable[[pa.RecordBatch], TokenSet
     packed = texts.select(F.col("text").cast("string").alias("text"), *(c for c in texts.columns if c != "text"))
     packed = packed.mapInArrow(first_tokens, "part long, tokens binary, names binary, sizes binary")
     shared = packed.groupBy("part").applyInArrow(keep_shared, "name long, size long, token long")
+    possible = _with_enough(shared.distinct())
+    # Their tokens may have been shared with sets that are gone by now.
+    tokens = possible.select("name", "size", F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    return _with_enough(tokens.join(shared, "token"))
+
+
+def _with_enough(tokens: DataFrame) -> DataFrame:
+    """``name, size, tokens`` of the sets that have as many tokens as a similar set shares."""
     least = F.floor((F.floor((4 * F.floor((4 * F.col("size") + 4) / 5) + 4) / 5) + 7) / 8)
-    return shared.groupBy("name", "size").agg(F.collect_set("token").alias("tokens")).where(F.size("tokens") >= least)
+    return tokens.groupBy("name", "size").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least)

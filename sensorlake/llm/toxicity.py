@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import NOT_SPACE, in_slices, split_words, text_bytes
+from sensorlake.llm.words import NOT_SPACE, in_slices, split_texts, split_words, text_bytes
 from sensorlake.session import table_path
 
 #: Documents of each label that the machine learns from at most.
@@ -67,22 +67,32 @@ def word_scores(weight: np.ndarray, data: np.ndarray, begin: np.ndarray, end: np
     return total / np.sqrt(np.maximum(square, 1))
 
 
-def _described(words: list[bytes]) -> np.ndarray:
-    """Words as vectors over triples; their inner products are the kernel."""
-    found = np.zeros((len(words), TRIPLES), np.float32)
-    square = np.zeros(len(words))
-    for word, code, share in _triples(*_laid_out(words)):
-        np.add.at(found, (word, code), share)
-        square += share**2 * np.bincount(word, minlength=len(words))
-    return found / np.sqrt(np.maximum(square, 1))[:, None]
+def _described(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each word as a vector over triples: the codes of its own, and their weights."""
+    word, code, share = _all_triples(words)
+    size = np.sqrt(np.maximum(np.bincount(word, share**2, len(words)), 1))
+    return [(code[word == i], share[word == i] / size[i]) for i in range(len(words))]
+
+
+def _all_triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = [(word, code, np.full(len(word), share)) for word, code, share in _triples(*_laid_out(words))]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _folded(landmarks: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """One weight for each triple from a weight for each landmark."""
+    folded = np.zeros(TRIPLES)
+    for (code, share), weight in zip(landmarks, weights, strict=True):
+        np.add.at(folded, code, share * weight)
+    return folded
 
 
-def _kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
-    laid = _laid_out(words)
-    found = [(word, code, np.full(len(word), share)) for word, code, share in _triples(*laid)]
-    word, code, share = (np.concatenate(x) for x in zip(*found, strict=True))
+def _kernel(words: list[bytes], landmarks: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Likeness of every word to every landmark."""
+    word, code, share = _all_triples(words)
     size = np.sqrt(np.maximum(np.bincount(word, share**2, len(words)), 1))
-    return np.stack([np.bincount(word, share * row[code], len(words)) / size for row in landmarks], axis=1)
+    columns = (_folded([landmark], np.ones(1))[code] for landmark in landmarks)
+    return np.stack([np.bincount(word, share * column, len(words)) / size for column in columns], axis=1)
 
 
 def _laid_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +132,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Machine | None:
     # Copies of a text would make all of its words look typical of its label.
     labelled = dict(zip(texts, toxic.astype(bool), strict=True))
     texts, toxic = list(labelled), np.array(list(labelled.values()), bool)
-    words = split_words(pa.array(texts, pa.string()), NOT_SPACE)
+    words = split_texts(texts, NOT_SPACE)
     if toxic.all() or not toxic.any() or not len(words.code):
         return None
     data, _ = text_bytes(pa.array(texts, pa.string()))
@@ -141,8 +151,9 @@ def train(texts: list[str], toxic: np.ndarray) -> Machine | None:
     score = np.log((in_toxic + 0.1) / toxic.sum()) - np.log((in_clean + 1) / (~toxic).sum()) - 2 * (in_toxic < 2)
     suspects = np.argsort(-score, kind="stable")[: LANDMARKS // 2]
     common = np.argsort(-in_clean, kind="stable")[: 8 * LANDMARKS]
-    landmarks = _described(spelled(np.unique(np.r_[suspects, common[:: 16]])))
-    value, vector = np.linalg.eigh(landmarks @ landmarks.T)
+    chosen_landmarks = spelled(np.unique(np.r_[suspects, common[::16]]))
+    landmarks = _described(chosen_landmarks)
+    value, vector = np.linalg.eigh(_kernel(chosen_landmarks, landmarks))
     kept = value > 1e-3
     whiten = vector[:, kept] / np.sqrt(value[kept])
     examples: dict[int, int] = {}
@@ -160,7 +171,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Machine | None:
             return None
         index = np.fromiter(chosen, np.int64)
         weights = _separate(_kernel(spelled(index), landmarks) @ whiten, np.array([chosen[i] for i in index]))
-        weight = (whiten @ weights) @ landmarks
+        weight = _folded(landmarks, whiten @ weights)
         score = word_scores(weight, data, begin, end)
     top = np.full(len(texts), -1.0)
     np.maximum.at(top, words.row, score[which])

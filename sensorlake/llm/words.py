@@ -129,3 +129,14 @@ def as_list(values: pa.Array, per_row: np.ndarray) -> pa.Array:
     offsets = np.zeros(len(per_row) + 1, np.int32)
     np.cumsum(per_row, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def split_texts(texts: list[str], inside: np.ndarray) -> Words:
+    """As ``split_words`` for any number of texts, with the memory of one slice at a time."""
+    found, row, byte = [], 0, 0
+    for part in in_slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
+        words = split_words(part.column("text"), inside)
+        found.append(words._replace(row=words.row + row, begin=words.begin + byte, end=words.end + byte))
+        row += part.num_rows
+        byte += len(text_bytes(part.column("text"))[0])
+    return Words(*(np.concatenate(x) for x in zip(*found, strict=True))) if found else split_words(pa.array([], pa.string()), inside)
