@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.llm.shared_tokens import if_small
 from sensorlake.llm.toxicity import labelled_sample
 from sensorlake.llm.words import NOT_SPACE, _BASE, in_slices, mix, split_words
 from sensorlake.session import table_path, work_path
@@ -170,5 +171,7 @@ def resampled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_drawn(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that importance resampling draws, with their columns as they were."""
-    drawn = resample(documents, _learned(documents, labels)).where("drawn").select("doc_id")
-    return documents.join(drawn, "doc_id", "left_semi").select(*documents.columns)
+    path = work_path(documents.sparkSession, "rejected")
+    resample(documents, _learned(documents, labels)).where(~F.col("drawn")).select("doc_id").distinct().write.parquet(path)
+    rejected = if_small(documents.sparkSession.read.parquet(path))
+    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)

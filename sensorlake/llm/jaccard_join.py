@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
-from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, least_common, shared_tokens, token_sets
+from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, least_common, shared_tokens, short_name, token_sets
 from sensorlake.llm.words import NOT_SPACE, as_list, in_slices, mix, runs, split_words
 from sensorlake.session import table_path, work_path
 
@@ -157,8 +157,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = spark.read.parquet(path)
     first = named.where("n_shingles > 0 and doc_id is not null").groupBy("name", "n_shingles").agg(F.min("doc_id").alias("document"))
 
-    possible = shared_tokens(documents.where("doc_id is not null").select("text"), shingle_sets)
-    possible = possible.join(first, (possible["name"] == first["name"]) & (F.col("size") == F.col("n_shingles"))).select("document")
+    possible = shared_tokens(documents.where("doc_id is not null"), shingle_sets)
+    path = work_path(spark, "possible-sets")
+    first.join(possible, short_name(F.col("name"), F.col("n_shingles")) == F.col("short")).select("document").write.parquet(path)
+    possible = if_small(spark.read.parquet(path))
     path = work_path(spark, "whole-sets")
     documents.join(possible, F.col("doc_id") == F.col("document")).mapInArrow(_whole_sets, "document long, tokens array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
@@ -183,6 +185,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document, the one with the smallest ``doc_id``, of each near-duplicate group."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One document, the one with the smallest ``doc_id``, of each near-duplicate group.
+
+    Rows with a null ``doc_id`` stay.
+    """
+    path = work_path(documents.sparkSession, "copies")
+    near_duplicates(documents).where("doc_id <> component_id").select("doc_id").distinct().write.parquet(path)
+    copies = if_small(documents.sparkSession.read.parquet(path))
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, shared_tokens, token_sets
+from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, shared_tokens, short_name, token_sets
 from sensorlake.llm.words import NOT_SPACE, Words, as_list, in_slices, runs, split_words, text_bytes
 from sensorlake.session import table_path, work_path
 
@@ -62,7 +62,10 @@ def _name_lines(documents: DataFrame) -> DataFrame:
 
 def _whole_sets(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """``at, size, tokens`` for the given lines (``doc_id, line``), read from their texts again."""
-    wanted = lines.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    spark = documents.sparkSession
+    path = work_path(spark, "wanted-lines")
+    lines.groupBy("doc_id").agg(F.collect_set("line").alias("wanted")).write.parquet(path)
+    wanted = if_small(spark.read.parquet(path))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,9 +136,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     path = work_path(spark, "lines")
     _name_lines(documents).write.parquet(path)
     lines = spark.read.parquet(path)
-    first = lines.groupBy("name", "size").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    path = work_path(spark, "first-lines")
+    lines.groupBy("name", "size").agg(F.min(F.struct("doc_id", "line")).alias("first")).write.parquet(path)
+    first = spark.read.parquet(path)
 
-    possible = shared_tokens(documents.select("text"), line_sets).select("name", "size").join(first, ["name", "size"])
+    possible = first.join(shared_tokens(documents, line_sets), short_name(F.col("name"), F.col("size")) == F.col("short"))
     path = work_path(spark, "line-sets")
     _whole_sets(documents, possible.select("first.doc_id", "first.line")).write.parquet(path)
     matches = _later_matches(spark.read.parquet(path)).select(F.col("at").alias("first"), F.lit(True).alias("matched"))
@@ -151,8 +156,11 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Other columns stay as they are (one named ``n_removed`` is replaced).  A text from
     which nothing is cut is returned unchanged, null included.
     """
+    spark = documents.sparkSession
+    path = work_path(spark, "repeated-lines")
     removed = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
-    removed = removed.select(F.col("doc_id").alias("cut_id"), F.struct("removed").alias("cut"))
+    removed.select(F.col("doc_id").alias("cut_id"), F.struct("removed").alias("cut")).write.parquet(path)
+    removed = if_small(spark.read.parquet(path))
     columns = [c for c in documents.columns if c != "n_removed"]
     rows = documents.select(F.struct(*columns).alias("document"), F.col("doc_id").alias("row_id"), F.col("text").cast("string").alias("text"))
     rows = rows.join(removed, F.col("row_id") == F.col("cut_id"), "left")

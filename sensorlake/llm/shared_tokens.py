@@ -17,12 +17,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.words import in_slices, mix
 
 SHINGLE_WORDS = 5
+#: The low bits of a set's short name hold its size, so far as they can.
+SIZE_BITS = 20
+#: Rows of a side that is broadcast instead of shuffling whole texts; larger ones are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Tokens that a task compares at a time.
 TASK_TOKENS = 3_000_000
 
@@ -65,9 +69,14 @@ def kept_tokens(size: np.ndarray) -> np.ndarray:
     return size - least_common(size) + _beyond(size)
 
 
-def needed_tokens(size: np.ndarray) -> np.ndarray:
-    """How many of these, at least, any similar set has among its own."""
-    return _beyond(least_common(size))
+def short_name(name: Column, size: Column) -> Column:
+    """What ``shared_tokens`` calls a set: the high bits of its name, and its size."""
+    return F.shiftleft(F.shiftright(name, SIZE_BITS), SIZE_BITS).bitwiseOR(F.least(size, F.lit((1 << SIZE_BITS) - 1)))
+
+
+def if_small(frame: DataFrame) -> DataFrame:
+    """A written table, marked to be broadcast if it has few rows."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
 
 
 def _packed(group: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -75,37 +84,34 @@ def _packed(group: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     names, first = np.unique(group[order], return_index=True)
     ends = np.append(first[1:], len(group))
     data = [[c[a:b].tobytes() for a, b in zip(first, ends, strict=True)] for c in (c[order] for c in columns)]
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *(pa.array(d, pa.binary()) for d in data)], ["part", "tokens", "names", "sizes"])
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *(pa.array(d, pa.binary()) for d in data)], ["part", "tokens", "names"])
 
 
 def shared_tokens(texts: DataFrame, sets_of: Callable[[pa.RecordBatch], TokenSets]) -> DataFrame:
-    """The first tokens of every set that other sets have too: ``name, size, tokens``.
+    """Short names of the sets that may have a similar one: ``short``.
 
-    ``texts`` has a column ``text``; ``sets_of`` makes the sets of some of its rows.  Sets
-    without a possible partner are left out, equal sets count as one.
+    ``texts`` has a column ``text``; ``sets_of`` makes the sets of some of its rows.  Equal sets
+    count as one.
     """
     parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(held: list[TokenSets]) -> Iterator[pa.RecordBatch]:
         token = np.concatenate([s.token for s in held])
-        name = np.concatenate([s.name[s.owner] for s in held])
-        size = np.concatenate([s.size[s.owner] for s in held]).astype(np.int32)
-        order = np.lexsort((name, token))
-        token, name, size = token[order], name[order], size[order]
-        new = np.r_[True, (token[1:] != token[:-1]) | (name[1:] != name[:-1])]
-        token, name, size = token[new], name[new], size[new]
-        first = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-        count = np.diff(np.append(first, len(token)))
+        short = np.concatenate([(s.name >> SIZE_BITS << SIZE_BITS | np.minimum(s.size, (1 << SIZE_BITS) - 1))[s.owner] for s in held])
+        order = np.lexsort((short, token))
+        token, short = token[order], short[order]
+        new = np.r_[True, (token[1:] != token[:-1]) | (short[1:] != short[:-1])]
+        token, short = token[new], short[new]
+        leads = np.r_[True, token[1:] != token[:-1]]
+        count = np.diff(np.append(np.flatnonzero(leads), len(token)))
         several = np.repeat(count > 1, count)
-        # A set size of 0 stands for "several sets of this task".
-        sent = np.flatnonzero(~several | np.isin(np.arange(len(token)), first))
-        yield _packed(
-            (token[sent] % np.uint64(parts)).astype(np.int64),
-            [token[sent], name[sent], np.where(several[sent], 0, size[sent]).astype(np.int32)],
-        )
+        # Within a part, 32 bits tell tokens apart well enough.
+        part, token = (token % np.uint64(parts)).astype(np.int64), (token // np.uint64(parts)).astype(np.uint32)
+        sent = ~several | leads
+        # The name 0 stands for "several sets of this task"; those sets are passed on as they are.
+        yield _packed(part[sent], [token[sent], np.where(several, 0, short)[sent]])
         if several.any():
-            own = name[several]
-            yield _packed(-1 - own % parts, [token[several], own, size[several]])
+            yield _packed(-1 - part[several], [token[several], short[several]])
 
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -124,30 +130,30 @@ def shared_tokens(texts: DataFrame, sets_of: Callable[[pa.RecordBatch], TokenSet
             yield from compare(held)
 
     def keep_shared(part: pa.Table) -> pa.Table:
-        token, name, size = (
-            np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("tokens", np.uint64), ("names", np.int64), ("sizes", np.int32))
-        )
-        if part.column("part")[0].as_py() >= 0:
+        number = part.column("part")[0].as_py()
+        token, short = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("tokens", np.uint32), ("names", np.int64)))
+        if number >= 0:
             order = np.argsort(token, kind="stable")
-            token, name, size = token[order], name[order], size[order]
+            token, short = token[order], short[order]
             first = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-            count = np.diff(np.append(first, len(token)))
-            shared = (np.minimum.reduceat(name, first) != np.maximum.reduceat(name, first)) | (np.minimum.reduceat(size, first) == 0)
-            kept = np.repeat(shared, count) & (size > 0)
-            token, name, size = token[kept], name[kept], size[kept]
-        return pa.table({"name": name, "size": size.astype(np.int64), "token": token.view(np.int64)})
-
-    packed = texts.select(F.col("text").cast("string").alias("text"), *(c for c in texts.columns if c != "text"))
-    packed = packed.mapInArrow(first_tokens, "part long, tokens binary, names binary, sizes binary")
-    shared = packed.groupBy("part").applyInArrow(keep_shared, "name long, size long, token long")
-    possible = _with_enough(shared.distinct())
+            shared = (np.minimum.reduceat(short, first) != np.maximum.reduceat(short, first)) | np.logical_or.reduceat(short == 0, first)
+            kept = np.repeat(shared, np.diff(np.append(first, len(token)))) & (short != 0)
+            token, short = token[kept], short[kept]
+        whole = token.astype(np.int64) * parts + (number if number >= 0 else -1 - number)
+        return pa.table({"short": short, "token": whole})
+
+    texts = texts.select(F.col("text").cast("string").alias("text"))
+    packed = texts.mapInArrow(first_tokens, "part long, tokens binary, names binary")
+    shared = packed.groupBy("part").applyInArrow(keep_shared, "short long, token long").distinct()
+    possible = _with_enough(shared)
     # Their tokens may have been shared with sets that are gone by now.
-    tokens = possible.select("name", "size", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    return _with_enough(tokens.join(shared, "token"))
+    tokens = possible.select("short", F.explode("tokens").alias("token"))
+    again = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    return _with_enough(tokens.join(again, "token")).select("short")
 
 
 def _with_enough(tokens: DataFrame) -> DataFrame:
-    """``name, size, tokens`` of the sets that have as many tokens as a similar set shares."""
-    least = F.floor((F.floor((4 * F.floor((4 * F.col("size") + 4) / 5) + 4) / 5) + 7) / 8)
-    return tokens.groupBy("name", "size").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least)
+    """``short, tokens`` of the sets that have as many tokens as a similar set shares."""
+    size = F.col("short").bitwiseAND((1 << SIZE_BITS) - 1)
+    least = F.floor((F.floor((4 * F.floor((4 * size + 4) / 5) + 4) / 5) + 7) / 8)
+    return tokens.groupBy("short").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least)
