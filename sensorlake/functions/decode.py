@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 # Event time on the wire: ISO-8601 local date-time, optional 1-6 digit fraction, no zone.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 
+# Numbers sent as text; a cast alone would also take suffixes such as "7d".
+NUMBER_TEXT_PATTERN = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Reject reasons, in the order the strict checks are applied.
 REJECT_REASONS = [
     "not_json",
@@ -68,10 +71,17 @@ def _is_number(type_name: Column) -> Column:
     )
 
 
+def _is_numeric_text(kind: Column, value: Column) -> Column:
+    return (kind == F.lit("STRING")) & F.try_variant_get(value, "$", "string").rlike(NUMBER_TEXT_PATTERN)
+
+
 def parsed_columns(value: str | Column = "value") -> dict[str, Column]:
     """The text of a message value and its parsed VARIANT (NULL when not JSON)."""
     text = utf8_text(value)
-    return {"_text": text, "_doc": F.try_parse_json(text)}
+    # The parser stops after the first value; inside an array, anything that follows shows.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(listed, "$[1]", "int") == 0) & F.variant_get(listed, "$[2]", "variant").isNull()
+    return {"_text": text, "_doc": F.when(alone, F.variant_get(listed, "$[0]", "variant"))}
 
 
 def field_columns(doc: Column | None = None, text: Column | None = None) -> dict[str, Column]:
@@ -94,16 +104,16 @@ def field_columns(doc: Column | None = None, text: Column | None = None) -> dict
         & time_text.try_cast("timestamp").isNotNull()
     )
     id_ok = (
-        (_is_number(kind["device_id"]) | (kind["device_id"] == F.lit("STRING")))
+        (_is_number(kind["device_id"]) | _is_numeric_text(kind["device_id"], sub["device_id"]))
         & id_num.isNotNull()
         & (id_num == F.floor(id_num))
         & id_num.between(INT_MIN, INT_MAX)
     )
-    val_ok = (_is_number(kind["sensor_val"]) | (kind["sensor_val"] == F.lit("STRING"))) & val_num.isNotNull()
+    val_ok = (_is_number(kind["sensor_val"]) | _is_numeric_text(kind["sensor_val"], sub["sensor_val"])) & val_num.isNotNull()
     present = {name: sub[name].isNotNull() for name in JSON_FIELD_NAMES}
     is_null = {name: F.is_variant_null(sub[name]) for name in ("device_id", "sensor_val", "time")}
     # A valid JSON text that opens with a brace is an object.
-    is_object = doc.isNotNull() & F.ltrim(text).startswith("{")
+    is_object = doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
     return {
         "_is_object": F.coalesce(is_object, F.lit(False)),
         "_all_present": present["device_id"]

@@ -19,6 +19,7 @@ from sensorlake.operators.windows import sliding_stats
 from sensorlake.plans.topic_reports import DECODED_MESSAGES_CTE
 from sensorlake.schemas import AGGREGATE_COLUMNS, READING_COLUMNS, SERIES
 from sensorlake.session import work_path
+from sensorlake.sinks.console import print_rows
 from sensorlake.sinks.keyed import AppendTable, KeyedTable
 from sensorlake.sources.tables import aggregate_updates, aggregates, messages, readings
 
@@ -75,12 +76,12 @@ WITH s AS (
   SELECT window_start, device_id, device_type, sensor_type, max("count") AS stored_count
   FROM sensor_aggregates WHERE window_type = 'tumbling' GROUP BY ALL),
 r AS (
-  SELECT to_timestamp(epoch_us(time) // 60000000 * 60) AS ws, device_id, device_type, sensor_type, count(*) AS n
-  FROM sensor_readings GROUP BY ALL)
-SELECT s.window_start, s.device_id, s.device_type, s.sensor_type, s.stored_count,
-       coalesce(r.n, 0) AS raw_count, coalesce(r.n, 0) - s.stored_count AS diff
-FROM s LEFT JOIN r ON r.ws = s.window_start AND r.device_id = s.device_id
-                  AND r.device_type = s.device_type AND r.sensor_type = s.sensor_type
+  SELECT s.window_start, device_id, device_type, sensor_type, count(*) AS n
+  FROM s JOIN sensor_readings USING (device_id, device_type, sensor_type)
+  WHERE time >= s.window_start AND time < s.window_start + INTERVAL 60 SECONDS GROUP BY ALL)
+SELECT window_start, device_id, device_type, sensor_type, stored_count,
+       coalesce(n, 0) AS raw_count, coalesce(n, 0) - stored_count AS diff
+FROM s LEFT JOIN r USING (window_start, device_id, device_type, sensor_type)
 """
 
 FAN_OUT_WINDOW_STATS_SQL = """
@@ -142,9 +143,12 @@ def aggregate_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("window_start", *SERIES)
         .agg(F.max("count").alias("stored_count"))
     )
-    raw = readings(spark, tables_dir).groupBy(floor_seconds("time", 60).alias("window_start"), *SERIES).agg(
-        F.count(F.lit(1)).alias("_raw")
-    )
+    # Windows may start off the minute, so each is compared with readings of both minutes it touches.
+    minute = floor_seconds("window_start", 60)
+    touched = stored.select("window_start", *SERIES, F.explode(F.array(minute, minute + F.expr("INTERVAL 60 SECONDS"))).alias("_minute"))
+    raw = readings(spark, tables_dir).select("time", *SERIES, floor_seconds("time", 60).alias("_minute"))
+    within = (F.col("time") >= F.col("window_start")) & (F.col("time") < F.col("window_start") + F.expr("INTERVAL 60 SECONDS"))
+    raw = touched.join(raw, ["_minute", *SERIES]).where(within).groupBy("window_start", *SERIES).agg(F.count(F.lit(1)).alias("_raw"))
     joined = stored.join(raw, ["window_start", *SERIES], "left")
     raw_count = F.coalesce(F.col("_raw"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -173,7 +177,7 @@ def fan_out_window_stats(spark: SparkSession, tables_dir: str, console: bool = T
 
     def to_console(df: DataFrame) -> None:
         if console:
-            df.show(20, truncate=False)
+            print_rows(df)
         else:
             log.info("delivered %d window rows", df.count())
 

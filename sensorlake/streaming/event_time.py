@@ -36,6 +36,7 @@ from sensorlake.functions import decode
 from sensorlake.operators.messages import DECODED_COLUMNS, with_decoded
 from sensorlake.operators.watermark import arrival_watermark, lateness_seconds, window_pairs
 from sensorlake.schemas import AGGREGATE_COLUMNS, SERIES
+from sensorlake.sinks.console import print_rows
 from sensorlake.sinks.keyed import AppendTable
 from sensorlake.sinks.raw import RawReadingsTable, batch_folders, with_retries
 from sensorlake.sources.tables import spread
@@ -192,7 +193,7 @@ class EventTimeIngest:
         # One row per window and series, from the merged state.
         self.aggregates.write_batch(self._stats(closed), batch_id, distinct=False)
         if self.console:
-            self._stats(closed).show(20, truncate=False)
+            print_rows(self._stats(closed))
 
     def flush(self) -> None:
         """End of a bounded input: emit every window still open."""

@@ -128,3 +128,35 @@ def test_spark_watermarked_windows_emit_closed_windows_once(spark, small_dir):
     )
     assert len(emitted) > 0
     assert_same_rows(emitted, spark_frame(closed))
+
+
+@pytest.mark.parametrize("job", ["land", "text", "arrival"])
+def test_topic_partitions_in_separate_batches_lose_nothing(spark, small_dir, job):
+    from pyspark.sql import functions as F
+
+    from sensorlake.schemas import AGGREGATE_COLUMNS
+    from sensorlake.sinks.keyed import KeyedTable
+    from sensorlake.sources.tables import messages
+    from sensorlake.sources.topic import TopicSource
+    from sensorlake.streaming import topic_jobs
+
+    folder = work_path(spark, "topic-parts")
+    rows = messages(spark, small_dir)
+    for part in range(4):  # the arrival clock starts again with every file
+        rows.where(F.col("partition") % 4 == part).coalesce(1).write.mode("append").parquet(folder)
+    source = TopicSource("parquet", path=folder, options={"maxFilesPerTrigger": "1"})
+    target, checkpoint = work_path(spark, "topic-target"), work_path(spark, "topic-checkpoint")
+    positions = rows.select("partition", "offset").distinct().count()
+    if job == "land":
+        topic_jobs.land_raw_messages(spark, source, target, checkpoint)
+        assert spark.read.parquet(target).count() == positions
+    elif job == "text":
+        stream = topic_jobs.topic_text_stream(spark, source).writeStream.format("parquet").option("path", target)
+        stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        assert spark.read.parquet(target).count() == positions
+    else:
+        table = KeyedTable(spark, target)
+        table.create(spark.createDataFrame([], table.schema).select(*AGGREGATE_COLUMNS))
+        topic_jobs.arrival_minute_upsert(spark, source, table, checkpoint, console=False)
+        expected = plans.arrival_minute_upsert(spark, small_dir).agg(F.sum("count")).first()[0]
+        assert table.read().agg(F.sum("count")).first()[0] == expected

@@ -117,3 +117,28 @@ def test_repeated_key_keeps_last_value(spark):
            '"location": null, "time": "2024-01-01T00:00:01", "device_id": 2}'
     row = ops.strict_readings(_message(spark, [body])).collect()[0]
     assert row.device_id == 2
+
+
+def test_strict_decoding_of_odd_messages(spark):
+    """Messages made up for the test: text around the object, and numbers with suffixes."""
+    from pyspark.sql import functions as F
+
+    from sensorlake.operators.messages import with_decoded
+
+    good = '{"device_id": 7, "device_type": "Pump", "sensor_type": "current", "sensor_val": 1.5, "location": null, "time": "2025-05-30T10:00:00"}'
+    cases = {
+        good: True,
+        "\n\t" + good + " ": True,
+        good + " xyz": False,
+        good + good: False,
+        good + "," + good: False,
+        good.replace("7,", '"7",'): True,
+        good.replace("7,", '"7d",'): False,
+        good.replace("1.5", '"1.5"'): True,
+        good.replace("1.5", '"1.5f"'): False,
+    }
+    rows = [(0, i, text.encode()) for i, text in enumerate(cases)]
+    frame = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    frame = frame.withColumn("timestamp", F.current_timestamp()).withColumn("key", F.lit(None).cast("binary")).withColumn("topic", F.lit("t"))
+    decoded = with_decoded(frame).orderBy("offset").select("reason").collect()
+    assert [r[0] is None for r in decoded] == list(cases.values())
