@@ -224,3 +224,18 @@ def drift(readings: DataFrame, since, min_days: int = 7) -> DataFrame:
         F.max("date").alias("last_date"),
     )
     return fitted.where(F.col("days") >= min_days)
+
+
+def seasonality(rows: DataFrame) -> DataFrame:
+    """Mean of each series by UTC hour of day next to the mean of all its values; repeated rows count once."""
+    key = ["device_id", "sensor_type"]
+    values = rows.where(F.col("sensor_val").isNotNull()).distinct()
+    hours = values.groupBy(*key, F.hour("time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("sensor_val").alias("_sum")
+    )
+    # Series means come from the hourly sums, of which a series has 24 at most.
+    means = hours.groupBy(*key).agg((F.sum("_sum") / F.sum("readings")).alias("series_mean"))
+    hour_mean = F.col("_sum") / F.col("readings")
+    return hours.join(means, key).select(
+        *key, "hour_of_day", "readings", hour_mean.alias("hour_mean"), "series_mean", (hour_mean - F.col("series_mean")).alias("difference")
+    )

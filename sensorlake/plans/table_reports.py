@@ -194,6 +194,20 @@ def daily_device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_device_stats(readings(spark, tables_dir))
 
 
+SERIES_SEASONALITY_REPORT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM sensor_readings WHERE sensor_val IS NOT NULL),
+m AS (SELECT device_id, sensor_type, avg(sensor_val) AS series_mean FROM v GROUP BY ALL)
+SELECT device_id, sensor_type, CAST(epoch_us(time) // 3600000000 % 24 AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(sensor_val) AS hour_mean, any_value(series_mean) AS series_mean, avg(sensor_val) - any_value(series_mean) AS difference
+FROM v JOIN m USING (device_id, sensor_type) GROUP BY 1, 2, 3
+"""
+
+
+def series_seasonality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean by hour of day against the series mean, to tell daily cycles from faults."""
+    return series.seasonality(readings(spark, tables_dir))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest raw readings."""
     return series.latest_readings(readings(spark, tables_dir), 10)

@@ -82,3 +82,7 @@ def test_gaps_independent_of_slicing(spark, small_dir, slices):
 
     base = spark_frame(consecutive_gaps(readings(spark, small_dir), slices=1))
     assert_same_rows(spark_frame(consecutive_gaps(readings(spark, small_dir), slices=slices)), base)
+
+
+def test_seasonality_matches_sql(spark, tables_dir):
+    assert_matches_sql(plans.series_seasonality_report(spark, tables_dir), tables_dir, plans.SERIES_SEASONALITY_REPORT_SQL)
