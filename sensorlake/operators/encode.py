@@ -63,7 +63,7 @@ def publish(messages: DataFrame, topic: str, fmt: str = "kafka", path: str | Non
         return
     (
         messages.withColumn("topic", F.lit(topic))
-        .repartition("partition")
+        .hint("rebalance", F.col("partition"))
         .write.format(fmt)
         .mode("append")
         .partitionBy("partition")

@@ -103,7 +103,7 @@ def stored_keyed_table(spark: SparkSession, tables_dir: str, name: str = "aggreg
 def upsert_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the upsert micro-batches to the aggregates table; replays change nothing."""
     table = stored_keyed_table(spark, tables_dir)
-    table.upsert(aggregate_updates(spark, tables_dir))
+    table.upsert(aggregate_updates(spark, tables_dir), writer="updates")
     return table.read()
 
 
@@ -122,7 +122,7 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     firsts = first_arrival_per_key(valid)
     rows = sliding_stats(firsts)
     table = stored_keyed_table(spark, tables_dir)
-    table.upsert(rows.withColumn("batch_id", F.lit(0).cast("bigint")))
+    table.merge(rows)
     return table.read()
 
 
@@ -131,7 +131,7 @@ def aggregate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     types skipped) and upsert them, repairing zero-seeded and missing rows."""
     source = readings(spark, tables_dir).select(*READING_COLUMNS).dropDuplicates().where(F.col("device_type").isNotNull())
     table = stored_keyed_table(spark, tables_dir)
-    table.upsert(sliding_stats(source).withColumn("batch_id", F.lit(0).cast("bigint")))
+    table.merge(sliding_stats(source))
     return table.read()
 
 

@@ -43,7 +43,7 @@ class ChunkedTable:
         """Replace the table with ``df``; one folder per chunk."""
         rows = df.withColumn(self.partition_col, chunk_start(self.time_col, self.chunk_days))
         (
-            rows.repartition(self.partition_col)
+            rows.hint("rebalance", F.col(self.partition_col))
             .write.format(self.fmt)
             .mode("overwrite")
             .partitionBy(self.partition_col)

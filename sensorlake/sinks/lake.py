@@ -47,11 +47,11 @@ def write_partitioned(
 ) -> None:
     """Overwrite ``path`` with ``df`` partitioned by ``partition_col``.
 
-    Rows are clustered by the partition value first so that each task writes
-    few partition folders (one file per partition value per task).
+    Rows are clustered by the partition value first, so that each task writes
+    few partition folders; a value with many rows is split over several tasks.
     """
     writer = (
-        df.repartition(partition_col)
+        df.hint("rebalance", F.col(partition_col))
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")

@@ -1,11 +1,12 @@
 """The raw readings table as an append target keyed by (time, device_id, sensor_type).
 
-Rows are stored partitioned by micro-batch id and UTC date of ``time``.
+Every micro-batch has a folder of its own, partitioned by UTC date of ``time``.
 Appending a batch keeps only readings whose key is not yet stored: the
 earliest arrival inside the batch wins, and an anti-join against the keys
 already stored on the dates the batch touches (partition pruning on
-``date``) removes the rest.  A batch whose folder exists is skipped, so a
-replayed micro-batch adds nothing.  Writes are retried.
+``date``) removes the rest.  A batch counts as written once its folder holds
+the marker that Spark adds last; then a replay is skipped.  A folder left half
+written is not read, and a replay replaces it.  Writes are retried.
 """
 
 from __future__ import annotations
@@ -27,29 +28,44 @@ log = logging.getLogger(__name__)
 INITIAL_BATCH = -1
 
 
-def with_retries(action, attempts: int = 5, pause_seconds: float = 1.0):
-    """Run ``action`` until it succeeds, at most ``attempts`` times."""
-    for attempt in range(1, attempts + 1):
+def with_retries(action, retries: int = 5, pause_seconds: float = 1.0):
+    """Run ``action``, and again up to ``retries`` times while it fails."""
+    for attempt in range(1, retries + 2):
         try:
             return action()
         except Exception:
-            if attempt == attempts:
+            if attempt > retries:
                 raise
-            log.warning("write failed (attempt %d of %d), retrying", attempt, attempts, exc_info=True)
+            log.warning("write failed, retry %d of %d", attempt, retries, exc_info=True)
             _time.sleep(pause_seconds * attempt)
 
 
-def batch_folders(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted(
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith("batch=")
-    )
+def _file_system(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, location = _file_system(spark, path)
+    return bool(fs.exists(location))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote earlier in this run."""
+    fs, location = _file_system(spark, path)
+    fs.delete(location, True)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark job that writes ``folder`` came to its end."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def batch_folders(spark: SparkSession, path: str, written: bool = True) -> list[int]:
+    """Ids of the ``batch=<id>`` folders under ``path``: the completely written ones, or all."""
+    fs, pattern = _file_system(spark, f"{path}/batch=*/_SUCCESS" if written else f"{path}/batch=*")
+    found = [s.getPath() for s in fs.globStatus(pattern) or []]
+    return sorted(int((p.getParent() if written else p).getName().split("=", 1)[1]) for p in found)
 
 
 class RawReadingsTable:
@@ -62,20 +78,9 @@ class RawReadingsTable:
         )
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        out = rows.select(*READING_COLUMNS).withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn(
-            "date", utc_date("time")
-        )
-
-        def action():
-            (
-                out.repartition("date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch", "date")
-                .parquet(self.path)
-            )
-
-        with_retries(action, self.retries)
+        out = rows.select(*READING_COLUMNS).withColumn("date", utc_date("time")).hint("rebalance", F.col("date"))
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date")
+        with_retries(lambda: writer.parquet(f"{self.path}/batch={batch_id}"), self.retries)
 
     def create(self, rows: DataFrame | None = None) -> "RawReadingsTable":
         """Start the table, optionally with stored rows (kept as they are, repeats included)."""
@@ -87,9 +92,11 @@ class RawReadingsTable:
         return batch_folders(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.batches():
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], READING_SCHEMA)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path).select(*READING_COLUMNS)
+        # At most the batch of a stopped or running job.
+        unfinished = set(batch_folders(self.spark, self.path, written=False)) - set(self.batches())
+        return self._stored().where(~F.col("batch").isin(list(unfinished))).select(*READING_COLUMNS)
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
@@ -99,7 +106,7 @@ class RawReadingsTable:
 
         Returns False when the batch was already appended.
         """
-        if batch_id in self.batches():
+        if is_written(self.spark, f"{self.path}/batch={batch_id}"):
             return False
         first = first_arrival_per_key(readings, READING_KEY).withColumn("date", utc_date("time"))
         first = first.persist()
@@ -107,8 +114,10 @@ class RawReadingsTable:
             touched = [r[0] for r in first.select("date").distinct().collect()]
             if not touched:
                 return True
-            if self.batches():
-                stored = self._stored().where(F.col("date").isin(touched)).select(*READING_KEY, "date").alias("s")
+            if path_exists(self.spark, self.path):
+                # What an interrupted attempt left of this batch is about to be replaced.
+                others = self._stored().where((F.col("batch") != batch_id) & F.col("date").isin(touched))
+                stored = others.select(*READING_KEY, "date").alias("s")
                 cond = reduce(lambda a, b: a & b, [F.col(f"n.{c}") == F.col(f"s.{c}") for c in READING_KEY])
                 cond = cond & (F.col("n.date") == F.col("s.date"))
                 fresh = first.alias("n").join(stored, cond, "left_anti")

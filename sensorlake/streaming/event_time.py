@@ -13,12 +13,14 @@ One streaming query reads the topic and hands every micro-batch to
    dropped go to a late-data table;
 4. merges the batch's partial window states into the open-window state,
    emits the windows the new watermark closes to the aggregates table
-   (once each) and prints them.
-
-Every output is keyed by the micro-batch id and written with overwrite, and
-the window state is versioned per batch id, so a batch replayed after a
-restart reproduces the same files instead of adding rows twice.  ``flush``
-closes all open windows at the end of a bounded input.
+   (once each) and prints them;
+5. writes the watermark as the last step, which commits the batch.
+
+Every output is keyed by the micro-batch id, and each batch starts from the
+state of the last committed one, so a batch repeated after a failure at any
+step completes what is missing and adds no row twice.  At the end of a bounded
+input the last windows stay open for the next run to continue;
+``windows(include_open=True)`` lists them with their present values.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from sensorlake.operators.watermark import arrival_watermark, lateness_seconds,
 from sensorlake.schemas import AGGREGATE_COLUMNS, SERIES
 from sensorlake.sinks.console import print_rows
 from sensorlake.sinks.keyed import AppendTable
-from sensorlake.sinks.raw import RawReadingsTable, batch_folders, with_retries
+from sensorlake.sinks.raw import RawReadingsTable, batch_folders, remove_folder, with_retries
 from sensorlake.sources.tables import spread
 from sensorlake.sources.topic import TopicSource, read_topic
 
@@ -57,7 +59,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
     ]
 )
-MARK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
+MARK_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -83,6 +85,8 @@ LATE_COLUMNS = LATE_SCHEMA.names
 
 
 class EventTimeIngest:
+    """The job's tables under ``base_path``, which belongs to one streaming checkpoint."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -111,32 +115,40 @@ class EventTimeIngest:
         self.late = AppendTable(spark, f"{self.base}/late_pairs", columns=LATE_COLUMNS, time_col="time", schema=LATE_SCHEMA)
         self.state_path = f"{self.base}/window_state"
         self.mark_path = f"{self.base}/watermark_state"
+        self._own_versions: list[int] = []
 
     # -- state ---------------------------------------------------------------
-    def _previous(self, batch_id: int) -> int | None:
-        earlier = [b for b in batch_folders(self.spark, self.state_path) if b < batch_id]
-        return max(earlier) if earlier else None
+    def _last_committed(self) -> int | None:
+        return max(batch_folders(self.spark, self.mark_path), default=None)
 
-    def _load_state(self, batch_id: int | None) -> tuple[DataFrame, object]:
+    def _load_state(self, batch_id: int | None) -> tuple[DataFrame, int | None]:
+        """Open windows and greatest event time (epoch microseconds) after a committed batch."""
         if batch_id is None:
             return self.spark.createDataFrame([], STATE_SCHEMA), None
         state = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_path}/batch={batch_id}")
-        marks = self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.mark_path}/batch={batch_id}").collect()
-        return state, (marks[0]["max_time"] if marks else None)
-
-    def _save_state(self, batch_id: int, state: DataFrame, max_time) -> None:
-        with_retries(lambda: state.write.mode("overwrite").parquet(f"{self.state_path}/batch={batch_id}"), self.retries)
-        mark = self.spark.createDataFrame([(max_time,)], MARK_SCHEMA)
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{self.mark_path}/batch={batch_id}")
+        mark = self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.mark_path}/batch={batch_id}").first()
+        return state, mark["max_micros"]
+
+    def _commit(self, batch_id: int, max_micros: int | None) -> None:
+        mark = self.spark.createDataFrame([(max_micros,)], MARK_SCHEMA).coalesce(1)
+        with_retries(lambda: mark.write.mode("overwrite").parquet(f"{self.mark_path}/batch={batch_id}"), self.retries)
+        # Readers may still use the version before this one; older ones of this run can go.
+        self._own_versions.append(batch_id)
+        while len(self._own_versions) > 2:
+            old = self._own_versions.pop(0)
+            for path in (self.mark_path, self.state_path):
+                remove_folder(self.spark, f"{path}/batch={old}")
 
     # -- one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in batch_folders(self.spark, self.state_path):
+        last = self._last_committed()
+        if last is not None and batch_id < last:
+            raise ValueError(f"batch {batch_id} after batch {last}: {self.base} belongs to another checkpoint")
+        if batch_id == last:
             log.info("batch %d already processed", batch_id)
             return
-        decoded = with_decoded(spread(batch)).select(
-            *DECODED_COLUMNS, decode.lossy_text("value").alias("value_text"), "reason"
-        )
+        refused_text = F.when(F.col("reason").isNotNull(), decode.lossy_text("value")).alias("value_text")
+        decoded = with_decoded(spread(batch)).select(*DECODED_COLUMNS, refused_text, "reason")
         # Decoded once, before the concurrent writers below start reading it.
         decoded = decoded.persist()
         decoded.count()
@@ -150,16 +162,19 @@ class EventTimeIngest:
                     pool.submit(self.quarantine.write_batch, refused, batch_id),
                     pool.submit(self.raw.append_first_arrivals, valid, batch_id),
                 ]
-                self._windows(valid, batch_id)
+                max_micros = self._windows(valid, batch_id, last)
                 for future in side:
                     future.result()
+            self._commit(batch_id, max_micros)
         finally:
             decoded.unpersist()
 
-    def _windows(self, valid: DataFrame, batch_id: int) -> None:
-        state, prior_max = self._load_state(self._previous(batch_id))
+    def _windows(self, valid: DataFrame, batch_id: int, last: int | None) -> int | None:
+        """Write the batch's late pairs, closed windows and open-window state; returns the greatest event time."""
+        state, prior_max = self._load_state(last)
         # Used three times below (late pairs, partial states, batch maximum).
-        watermarked = arrival_watermark(valid, self.delay, initial_max=prior_max).persist()
+        initial = None if prior_max is None else F.timestamp_micros(F.lit(prior_max))
+        watermarked = arrival_watermark(valid, self.delay, initial_max=initial).persist()
         pairs = window_pairs(watermarked, self.length, self.slide)
         late = pairs.where(F.col("dropped")).select(*LATE_COLUMNS[:-1], lateness_seconds().alias("lateness"))
         # One row per (record, window): positions are already distinct.
@@ -167,21 +182,21 @@ class EventTimeIngest:
         partials = pairs.where(~F.col("dropped")).groupBy("window_start", *SERIES).agg(*partial_state()).select(*STATE_SCHEMA.names)
         merged = state.unionByName(partials).groupBy("window_start", *SERIES).agg(*merge_state()).persist()
         try:
-            batch_max = watermarked.agg(F.max("time")).collect()[0][0]
-            candidates = [t for t in (prior_max, batch_max) if t is not None]
-            max_time = max(candidates) if candidates else None
-            closed, still_open = self._split(merged, max_time)
+            batch_max = watermarked.agg(F.max(F.unix_micros("time"))).first()[0]
+            max_micros = max((t for t in (prior_max, batch_max) if t is not None), default=None)
+            closed, still_open = self._split(merged, max_micros)
             self._emit(closed, batch_id)
-            self._save_state(batch_id, still_open, max_time)
+            with_retries(lambda: still_open.write.mode("overwrite").parquet(f"{self.state_path}/batch={batch_id}"), self.retries)
+            return max_micros
         finally:
             merged.unpersist()
             watermarked.unpersist()
 
-    def _split(self, merged: DataFrame, max_time) -> tuple[DataFrame, DataFrame]:
-        if max_time is None:
+    def _split(self, merged: DataFrame, max_micros: int | None) -> tuple[DataFrame, DataFrame]:
+        if max_micros is None:
             return merged.limit(0), merged
-        end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(self.length * MICROS_PER_SECOND))
-        watermark = F.timestamp_micros(F.unix_micros(F.lit(max_time).cast("timestamp")) - F.lit(int(self.delay * MICROS_PER_SECOND)))
+        end = F.unix_micros("window_start") + F.lit(self.length * MICROS_PER_SECOND)
+        watermark = F.lit(max_micros - int(self.delay * MICROS_PER_SECOND))
         return merged.where(end <= watermark), merged.where(end > watermark)
 
     def _stats(self, state: DataFrame) -> DataFrame:
@@ -195,16 +210,6 @@ class EventTimeIngest:
         if self.console:
             print_rows(self._stats(closed))
 
-    def flush(self) -> None:
-        """End of a bounded input: emit every window still open."""
-        last = self._previous(1 << 62)
-        if last is None:
-            return
-        state, max_time = self._load_state(last)
-        final_id = last + 1
-        self._emit(state, final_id)
-        self._save_state(final_id, state.limit(0), max_time)
-
     # -- the streaming query -------------------------------------------------
     def start(self, source: TopicSource, checkpoint: str, trigger: dict | None = None):
         stream = read_topic(self.spark, source)
@@ -213,10 +218,16 @@ class EventTimeIngest:
         return writer.start()
 
     def run_to_end(self, source: TopicSource, checkpoint: str) -> None:
-        """Process everything available now, then close all windows."""
-        query = self.start(source, checkpoint, {"availableNow": True})
-        query.awaitTermination()
-        self.flush()
+        """Process everything available now and print the windows that stay open."""
+        self.start(source, checkpoint, {"availableNow": True}).awaitTermination()
+        if self.console:
+            print_rows(self.open_windows())
+
+    def open_windows(self) -> DataFrame:
+        """Present values of the windows that the watermark has not closed yet."""
+        return self._stats(self._load_state(self._last_committed())[0])
 
-    def windows(self) -> DataFrame:
-        return self.aggregates.read()
+    def windows(self, include_open: bool = False) -> DataFrame:
+        """The stored rows of closed windows, with ``include_open`` also those still open."""
+        closed = self.aggregates.read()
+        return closed.unionByName(self.open_windows()) if include_open else closed

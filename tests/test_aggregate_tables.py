@@ -9,7 +9,7 @@ from oracle import assert_matches_sql, assert_same_rows, spark_frame
 from sensorlake.plans import aggregate_tables as plans
 from sensorlake.schemas import AGGREGATE_SCHEMA
 from sensorlake.session import work_path
-from sensorlake.sinks.keyed import KeyedTable
+from sensorlake.sinks.keyed import AppendTable, KeyedTable
 
 CASES = [
     (plans.upsert_aggregates, plans.UPSERT_AGGREGATES_SQL),
@@ -39,9 +39,9 @@ def test_upsert_replayed_batch_changes_nothing(spark):
     table = KeyedTable(spark, work_path(spark, "keyed"))
     table.create(_agg(spark, [("a", 1.0, 1)]))
     update = _agg(spark, [("a", 2.0, 2), ("b", 3.0, 3)]).withColumn("batch_id", F.lit(7).cast("bigint"))
-    table.upsert(update)
+    table.upsert(update, writer="stream")
     once = spark_frame(table.read())
-    table.upsert(update)
+    table.upsert(update, writer="stream")
     assert_same_rows(spark_frame(table.read()), once)
     assert sorted((r.sensor_type, r.average_val) for r in table.read().collect()) == [("a", 2.0), ("b", 3.0)]
 
@@ -51,21 +51,42 @@ def test_older_replay_never_overwrites_newer(spark):
     table.create(_agg(spark, []))
     old = _agg(spark, [("a", 1.0, 1)]).withColumn("batch_id", F.lit(1).cast("bigint"))
     new = _agg(spark, [("a", 5.0, 5)]).withColumn("batch_id", F.lit(2).cast("bigint"))
-    table.upsert(old)
-    table.upsert(new)
-    table.upsert(old)
+    table.upsert(old, writer="stream")
+    table.upsert(new, writer="stream")
+    table.upsert(old, writer="stream")
     assert [(r.average_val, r["count"]) for r in table.read().collect()] == [(5.0, 5)]
 
 
-def test_backfill_rerun_leaves_table_unchanged(spark, small_dir):
+def test_writers_with_equal_batch_numbers_both_take_effect(spark):
+    table = KeyedTable(spark, work_path(spark, "keyed-writers"))
+    table.create(_agg(spark, []))
+    batch = F.lit(0).cast("bigint")
+    table.upsert(_agg(spark, [("a", 1.0, 1)]).withColumn("batch_id", batch), writer="first")
+    table.upsert(_agg(spark, [("a", 2.0, 2), ("b", 3.0, 3)]).withColumn("batch_id", batch), writer="second")
+    assert sorted((r.sensor_type, r.average_val) for r in table.read().collect()) == [("a", 2.0), ("b", 3.0)]
+
+
+def test_backfills_merge_again_and_extend(spark, small_dir):
     from sensorlake.operators.windows import sliding_stats
     from sensorlake.sources.tables import readings
 
     table = plans.stored_keyed_table(spark, small_dir, "rerun")
-    rows = sliding_stats(readings(spark, small_dir).where(F.col("device_type").isNotNull())).withColumn(
-        "batch_id", F.lit(0).cast("bigint")
-    )
-    table.upsert(rows)
-    first = spark_frame(table.read())
-    table.upsert(rows)
-    assert_same_rows(spark_frame(table.read()), first)
+    rows = sliding_stats(readings(spark, small_dir).where(F.col("device_type").isNotNull()))
+    table.merge(rows.where(F.col("device_id") % 2 == 0))
+    table.merge(rows)
+    full = spark_frame(table.read())
+    direct = plans.stored_keyed_table(spark, small_dir, "direct")
+    direct.merge(rows)
+    assert_same_rows(full, spark_frame(direct.read()))
+    table.merge(rows)
+    assert_same_rows(spark_frame(table.read()), full)
+
+
+def test_append_skips_committed_batches(spark):
+    table = AppendTable(spark, work_path(spark, "append"))
+    one = _agg(spark, [("a", 1.0, 1)]).withColumn("batch_id", F.lit(1).cast("bigint"))
+    two = _agg(spark, [("b", 2.0, 2)]).withColumn("batch_id", F.lit(2).cast("bigint"))
+    table.append(one)
+    table.append(one.unionByName(two))
+    table.append(one.unionByName(two))
+    assert sorted(r.sensor_type for r in table.read().collect()) == ["a", "b"]

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from oracle import assert_matches_sql, spark_frame, assert_same_rows
 from sensorlake.plans import ingest as plans
 from sensorlake.session import work_path
-from sensorlake.sources.topic import topic_dump
+from sensorlake.sources.topic import TopicSource, topic_dump
 from sensorlake.streaming.event_time import EventTimeIngest
 
 CASES = [
@@ -74,12 +76,58 @@ def _split_by_arrival(spark, tables_dir, parts):
 
 
 def _windows_of(job):
-    return spark_frame(job.windows())
+    return spark_frame(job.windows(include_open=True))
 
 
-def test_many_micro_batches_equal_one_replay(spark, small_dir):
-    from sensorlake.sources.topic import TopicSource
+@pytest.fixture(scope="module")
+def split_topic(spark, small_dir):
+    """The topic in two halves by arrival, and the job's tables after one undisturbed run over both."""
+    _, files = _split_by_arrival(spark, small_dir, 2)
+    job = EventTimeIngest(spark, work_path(spark, "undisturbed"), console=False)
+    for i, file in enumerate(files):
+        job.process(spark.read.parquet(file), i)
+    return files, _windows_of(job), spark_frame(job.raw.read())
+
+
+def _assert_undisturbed(job, split_topic):
+    assert_same_rows(_windows_of(job), split_topic[1])
+    assert_same_rows(spark_frame(job.raw.read()), split_topic[2])
+
+
+def test_failed_raw_write_is_repeated(spark, split_topic, monkeypatch):
+    first, second = (spark.read.parquet(f) for f in split_topic[0])
+    base = work_path(spark, "raw-fails")
+    job = EventTimeIngest(spark, base, console=False)
+    job.process(first, 0)
+
+    def fail(*args):
+        raise OSError("the raw table cannot be written")
+
+    monkeypatch.setattr(job.raw, "append_first_arrivals", fail)
+    with pytest.raises(OSError):
+        job.process(second, 1)
+    restarted = EventTimeIngest(spark, base, console=False)
+    restarted.process(second, 1)
+    _assert_undisturbed(restarted, split_topic)
 
+
+def test_half_written_folders_do_not_count(spark, split_topic):
+    base = work_path(spark, "half-written")
+    job = EventTimeIngest(spark, base, console=False)
+    job.process(spark.read.parquet(split_topic[0][0]), 0)
+    # What a job killed while it wrote batch 1 leaves behind: some rows and no end marker.
+    for folder in ("window_state", "watermark_state", "raw_readings"):
+        os.makedirs(f"{base}/{folder}/batch=1/_temporary".removeprefix("file:"))
+    part = f"{base}/raw_readings/batch=1/date=2025-01-01"
+    spark.read.parquet(split_topic[0][1]).limit(0).select("topic").write.parquet(part)
+    before = job.raw.read().count()
+    restarted = EventTimeIngest(spark, base, console=False)
+    assert restarted.raw.read().count() == before
+    restarted.process(spark.read.parquet(split_topic[0][1]), 1)
+    _assert_undisturbed(restarted, split_topic)
+
+
+def test_many_micro_batches_equal_one_replay(spark, small_dir):
     single = EventTimeIngest(spark, work_path(spark, "one-batch"), console=False)
     single.run_to_end(topic_dump(small_dir), work_path(spark, "one-batch-ck"))
     _, files = _split_by_arrival(spark, small_dir, 4)
@@ -100,11 +148,29 @@ def test_many_micro_batches_equal_one_replay(spark, small_dir):
     copy(files[3], "f4")
     resumed = EventTimeIngest(spark, base, console=False)
     resumed.run_to_end(source, checkpoint)
-    assert len(resumed.aggregates.batch_ids()) >= 4
+    assert resumed.aggregates.commits().count() >= 4
     assert_same_rows(_windows_of(resumed), _windows_of(single))
     assert resumed.raw.read().count() == single.raw.read().count()
 
 
+def test_second_run_to_end_continues(spark, split_topic):
+    staged, base, checkpoint = (work_path(spark, n) for n in ("second-run", "second-run-tables", "second-run-ck"))
+    source = TopicSource("parquet", path=staged)
+    for file in split_topic[0]:
+        spark.read.parquet(file).write.mode("append").parquet(staged)
+        job = EventTimeIngest(spark, base, console=False)
+        job.run_to_end(source, checkpoint)
+    _assert_undisturbed(job, split_topic)
+
+
+def test_batches_of_another_checkpoint_are_refused(spark, split_topic):
+    job = EventTimeIngest(spark, work_path(spark, "other-checkpoint"), console=False)
+    batch = spark.read.parquet(split_topic[0][0])
+    job.process(batch, 3)
+    with pytest.raises(ValueError):
+        job.process(batch, 0)
+
+
 def test_spark_watermarked_windows_emit_closed_windows_once(spark, small_dir):
     import datetime as dt
 
@@ -137,7 +203,6 @@ def test_topic_partitions_in_separate_batches_lose_nothing(spark, small_dir, job
     from sensorlake.schemas import AGGREGATE_COLUMNS
     from sensorlake.sinks.keyed import KeyedTable
     from sensorlake.sources.tables import messages
-    from sensorlake.sources.topic import TopicSource
     from sensorlake.streaming import topic_jobs
 
     folder = work_path(spark, "topic-parts")
