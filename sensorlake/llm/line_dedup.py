@@ -24,8 +24,11 @@ from sensorlake.llm.words import NOT_SPACE, Words, as_list, in_slices, runs, spl
 from sensorlake.session import table_path, work_path
 
 
-def _lines(part: pa.RecordBatch) -> tuple[TokenSets, np.ndarray, np.ndarray]:
-    """Shingle sets of all lines of enough words, with the row and number of each line."""
+def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None) -> tuple[TokenSets, np.ndarray, np.ndarray]:
+    """Shingle sets of all lines of enough words, with the row and number of each line.
+
+    ``wanted`` may hold the numbers of the lines to take from each row.
+    """
     words = split_words(part.column("text"), NOT_SPACE)
     data, offsets = text_bytes(part.column("text"))
     breaks = np.flatnonzero(data == 10)
@@ -33,11 +36,15 @@ def _lines(part: pa.RecordBatch) -> tuple[TokenSets, np.ndarray, np.ndarray]:
     new = np.ones(len(place), bool)
     new[1:] = (place[1:] != place[:-1]) | (words.row[1:] != words.row[:-1])
     size = np.diff(np.append(np.flatnonzero(new), len(place)))
+    row = words.row[new]
+    number = place[new] - np.searchsorted(breaks, offsets)[row]
     enough = size >= SHINGLE_WORDS
+    if wanted is not None:
+        asked = [set(x) for x in wanted.to_pylist()]
+        enough &= np.array([n in asked[r] for r, n in zip(row.tolist(), number.tolist(), strict=True)], bool)
     kept = np.repeat(enough, size)
     line = np.repeat(np.arange(enough.sum()), size[enough])
-    row = words.row[new][enough]
-    number = place[new][enough] - np.searchsorted(breaks, offsets[row])
+    row, number = row[enough], number[enough]
     code = words.code[kept]
     shingles, owner = runs(Words(code, line, code, code, size[enough]), SHINGLE_WORDS)
     return token_sets(shingles, owner, len(row)), row, number
@@ -70,12 +77,9 @@ def _whole_sets(documents: DataFrame, lines: DataFrame) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_slices(batch, "text"):
-                sets, row, number = _lines(part)
-                asked = [set(x) for x in part.column("wanted").to_pylist()]
-                kept = np.array([n in asked[r] for r, n in zip(row.tolist(), number.tolist(), strict=True)], bool)
-                token = sets.token[np.repeat(kept, sets.size)].view(np.int64)
+                sets, row, number = _lines(part, part.column("wanted"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row[kept])), pa.array(number[kept], pa.int64()), as_list(pa.array(token), sets.size[kept])],
+                    [part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int64()), as_list(pa.array(sets.token.view(np.int64)), sets.size)],
                     ["doc_id", "line", "tokens"],
                 )
 

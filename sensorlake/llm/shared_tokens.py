@@ -40,9 +40,24 @@ class TokenSets(NamedTuple):
     name: np.ndarray
 
 
+def _by_owner(tokens: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """The order of ``tokens`` by owner and then by token.
+
+    One sort of keys that hold the owner and the high bits of the token is much faster than
+    sorting by two columns, which is needed only if different tokens have equal keys.
+    """
+    bits = np.uint64(max(1, count.bit_length()))
+    key = owner.astype(np.uint64) << np.uint64(64) - bits | tokens >> bits
+    order = np.argsort(key)
+    key, token = key[order], tokens[order]
+    if ((key[1:] == key[:-1]) & (token[1:] != token[:-1])).any():
+        return np.lexsort((tokens, owner))
+    return order
+
+
 def token_sets(tokens: np.ndarray, owner: np.ndarray, count: int) -> TokenSets:
     """Sets 0 to ``count`` - 1 from their tokens, of which any may repeat; ``owner`` rises."""
-    order = np.lexsort((tokens, owner))
+    order = _by_owner(tokens, owner, count)
     tokens, owner = tokens[order], owner[order]
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
