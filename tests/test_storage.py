@@ -126,3 +126,20 @@ def test_upsert_statement_shape():
         'INSERT INTO sensor_aggregates ("window_start", "device_id", "count") SELECT "window_start", "device_id", "count" '
         'FROM staging ON CONFLICT ("window_start", "device_id") DO UPDATE SET "count" = EXCLUDED."count"'
     )
+
+
+def test_busy_date_is_written_as_several_files(spark):
+    from sensorlake.sinks.lake import write_partitioned
+
+    rows = spark.range(200_000).select(F.lit("2025-03-01").alias("date"), F.xxhash64("id").alias("value"))
+    path = work_path(spark, "busy-date")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        write_partitioned(rows, path, "date")
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(path)
+    assert len(written.inputFiles()) > 1
+    assert written.select("value").distinct().count() == 200_000
