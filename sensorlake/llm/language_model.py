@@ -1,22 +1,22 @@
 """Score texts with an n-gram language model held as a weighted backoff automaton.
 
-States of the automaton are the histories that the model knows; an arc for a word carries
-its log probability and leads to the next history.  Where a history has no arc for a word,
-its failure arc adds a backoff weight and leads to the history without its first word, down
-to the empty one, which knows every word.  A text is scored in one pass from left to right.
-
-Word counts of the whole training text are too many to hold in one place.  Texts are
-therefore kept in blocks that name their distinct words; every block is told the counts of
-its own words only.  Arcs from longer histories exist for n-grams that make up at least one
-part in ``NGRAM_SHARE`` of the training text, so there can be no more of them than that,
-whatever the corpus, and the automaton can be sent to every executor.
+States of the automaton are the histories found in the training text; an arc for a word
+carries its probability and leads to the next history.  Where a history has no arc for a
+word, its failure arc multiplies by a backoff weight and leads to the history without its
+first word, down to the empty one, which knows every word.
+
+Every n-gram of the training text has its arc, however rare it is, so the automaton grows
+with the corpus and has no single place.  Texts are therefore kept in blocks; n-grams are
+dealt by a hash of all their words, which spreads those of a common history too, counted in
+many parts, and every block is told the counts of its own n-grams only.  These suffice for
+the arcs that its texts take: the backoff weight of a history depends on how often it was
+seen, and on how fast new n-grams of that length turn up in the whole training text.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,60 +24,73 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import NOT_SPACE, in_slices, split_words
+from sensorlake.llm.words import NOT_SPACE, in_slices, mix, split_words
 from sensorlake.session import table_path, work_path
 
+#: Words of the longest n-grams.
 ORDER = 3
-#: A word is part of longer n-grams if it makes up at least one in so many training tokens.
-WORD_SHARE = 1 << 14
-#: An n-gram is kept if it makes up at least one in so many training tokens.
-NGRAM_SHARE = 1 << 20
-#: Taken from the count of each kept n-gram and left to other words.
+#: Share of a word's count that is left to unseen words where no word was seen once, or none twice.
 DISCOUNT = 0.5
 BLOCK_TOKENS = 2_000_000
-#: Tokens of a text that are scored side by side with those of others.
-STRETCH = 256
 #: The code that stands for the end of a text.
 END = np.uint64(1)
 
-BLOCKS = "block long, doc_ids array<long>, held array<boolean>, lengths binary, tokens binary, words binary, seen binary, n_train long"
+BLOCKS = "block long, doc_ids array<long>, held array<boolean>, lengths binary, tokens binary, words binary, n_train long"
 
 
 def _pack(values: np.ndarray, kind: type) -> bytes:
-    return zstandard.compress(values.astype(kind).tobytes(), 1)
+    """Numbers with all their first bytes together, then all second ones, which compresses well."""
+    planes = values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def token_blocks(documents: DataFrame, parts: int) -> DataFrame:
+def _pack_rising(codes: np.ndarray) -> bytes:
+    return _pack(np.diff(codes, prepend=np.uint64(0)), np.uint64)
+
+
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def ngrams(words: np.ndarray, lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Last token and code of every n-gram of ``length`` words within texts laid end to end.
+
+    Codes have 56 random bits; among three billion n-grams, about one in 20 million shares its code.
+    """
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    last = np.flatnonzero(place >= length - 1)
+    code = np.zeros(len(last), np.uint64)
+    for back in range(length - 1, -1, -1):
+        code = mix(code * np.uint64(0x9E3779B97F4A7C15) + words[last - back])
+    return last, code & ~np.uint64(255)
+
+
+def token_blocks(documents: DataFrame) -> DataFrame:
     """Texts (``doc_id, text, held``) as blocks of word numbers; ``held`` ones aren't learned from.
 
-    A block's distinct ``words`` are ordered by code modulo ``parts``; ``seen`` counts them
-    in its training texts.
+    ``words`` are a block's distinct words in rising order of their codes.
     """
 
     def block(held: list[tuple]) -> pa.RecordBatch:
         codes, lengths = np.concatenate([h[2] for h in held]), np.concatenate([h[3] for h in held])
         aside = pa.chunked_array([h[1] for h in held]).combine_chunks()
         words, tokens = np.unique(codes, return_inverse=True)
-        order = np.lexsort((words, words % np.uint64(parts)))
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        tokens = place[tokens]
-        learned = np.repeat(~aside.to_numpy(zero_copy_only=False).astype(bool), lengths)
+        learned = ~aside.to_numpy(zero_copy_only=False).astype(bool)
         row = {
             "block": int.from_bytes(os.urandom(7), "little"),
             "doc_ids": pa.chunked_array([h[0] for h in held]).to_pylist(),
             "held": aside.to_pylist(),
             "lengths": _pack(lengths, np.int64),
             "tokens": _pack(tokens, np.int32),
-            "words": words[order].tobytes(),
-            "seen": _pack(np.bincount(tokens[learned], minlength=len(words)), np.int64),
-            "n_train": int(learned.sum()),
+            "words": _pack_rising(words),
+            "n_train": int(lengths[learned].sum()),
         }
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], list(row))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,166 +110,72 @@ def token_blocks(documents: DataFrame, parts: int) -> DataFrame:
     return documents.mapInArrow(encode, BLOCKS)
 
 
-def word_counts(blocks: DataFrame, parts: int, least: float) -> DataFrame:
-    """For every block and part, the ``counts`` of its words in all training texts, in order.
+def ngram_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """For every block, ``length`` and part, the ``counts`` of its n-grams in all training texts, in order.
 
-    One row of each part also has its number of words (``distinct``), of those seen once and
-    twice, and the codes and counts of words seen ``least`` times or more.
+    One row of each length and part also has its number of n-grams (``distinct``), and of
+    those seen once and twice.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, seen in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "seen")), strict=True):
-                words, seen = np.frombuffer(words, np.uint64), _unpack(seen, np.int64)
-                part = (words % np.uint64(parts)).astype(np.int64)
-                cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-                ends = np.append(cut[1:], len(part))
-                rows = [(words[a:b].tobytes(), _pack(seen[a:b], np.int64)) for a, b in zip(cut, ends, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[cut]), pa.array([block] * len(cut), pa.int64()), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
-                    ["part", "block", "words", "seen"],
-                )
+            for row in batch.to_pylist():
+                lengths, words = _unpack(row["lengths"], np.int64), _unpack_rising(row["words"])[_unpack(row["tokens"], np.int32)]
+                learned = np.repeat(~np.array(row["held"], bool), lengths)
+                for length in range(1, ORDER + 1):
+                    last, code = ngrams(words, lengths, length)
+                    code, which = np.unique(code, return_inverse=True)
+                    seen = np.bincount(which[learned[last]], minlength=len(code))
+                    part = ((code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                    cut = np.flatnonzero(np.diff(part, prepend=-1))
+                    ends = np.append(cut[1:], len(part))
+                    pieces = [(_pack_rising(code[a:b]), _pack(seen[a:b], np.int64)) for a, b in zip(cut, ends, strict=False)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([length] * len(cut), pa.int64()),
+                            pa.array(part[cut]),
+                            pa.array([row["block"]] * len(cut), pa.int64()),
+                            pa.array([p[0] for p in pieces], pa.binary()),
+                            pa.array([p[1] for p in pieces], pa.binary()),
+                        ],
+                        ["length", "part", "block", "codes", "seen"],
+                    )
 
     def add(asked: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w, np.uint64) for w in asked.column("words").to_pylist()]
+        codes = [_unpack_rising(c) for c in asked.column("codes").to_pylist()]
         seen = np.concatenate([_unpack(s, np.int64) for s in asked.column("seen").to_pylist()])
-        code, which = np.unique(np.concatenate(words), return_inverse=True)
+        code, which = np.unique(np.concatenate(codes), return_inverse=True)
         total = np.zeros(len(code), np.int64)
         np.add.at(total, which, seen)
-        counts = np.split(total[which], np.cumsum([len(w) for w in words])[:-1])
-        often = total >= least
-        rest = len(words) - 1
+        counts = np.split(total[which], np.cumsum([len(c) for c in codes])[:-1])
+        rest = [0] * (len(codes) - 1)
         return pa.table(
             {
+                "length": asked.column("length"),
                 "part": asked.column("part"),
                 "block": asked.column("block"),
                 "counts": pa.array([_pack(c, np.int64) for c in counts], pa.binary()),
-                "distinct": pa.array([int((total > 0).sum())] + [0] * rest, pa.int64()),
-                "once": pa.array([int((total == 1).sum())] + [0] * rest, pa.int64()),
-                "twice": pa.array([int((total == 2).sum())] + [0] * rest, pa.int64()),
-                "often": pa.array([code[often].tobytes()] + [None] * rest, pa.binary()),
-                "often_counts": pa.array([total[often].tobytes()] + [None] * rest, pa.binary()),
+                "distinct": pa.array([int((total > 0).sum()), *rest], pa.int64()),
+                "once": pa.array([int((total == 1).sum()), *rest], pa.int64()),
+                "twice": pa.array([int((total == 2).sum()), *rest], pa.int64()),
             }
         )
 
-    asked = blocks.select("block", "words", "seen").mapInArrow(ask, "part long, block long, words binary, seen binary")
-    return asked.groupBy("part").applyInArrow(
-        add, "part long, block long, counts binary, distinct long, once long, twice long, often binary, often_counts binary"
+    asked = blocks.select("block", "held", "lengths", "tokens", "words").mapInArrow(ask, "length long, part long, block long, codes binary, seen binary")
+    return asked.groupBy("length", "part").applyInArrow(
+        add, "length long, part long, block long, counts binary, distinct long, once long, twice long"
     )
 
 
-class Automaton(NamedTuple):
-    """States: 0 is the empty history, then one for each of ``words``, then longer histories."""
-
-    words: np.ndarray  # codes of words that have states, rising
-    arcs: np.ndarray  # state * (number of words + 1) + word of each arc, rising
-    weight: np.ndarray  # log10 probability of each arc
-    target: np.ndarray  # state after each arc
-    backoff: np.ndarray  # log10 weight of each state's failure arc
-    failure: np.ndarray  # state after each failure arc
-
-    def step(self, state: np.ndarray, word: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one word (its number from 1, or 0) in each state; ``alone`` is its weight without history."""
-        gained = np.zeros(len(state))
-        target = word.copy()
-        open_ = np.flatnonzero(state > 0)
-        gained[state == 0] = alone[state == 0]
-        while len(open_):
-            key = state[open_] * (len(self.words) + 1) + word[open_]
-            at = np.minimum(np.searchsorted(self.arcs, key), max(len(self.arcs) - 1, 0))
-            found = (self.arcs[at] == key) & (word[open_] > 0) if len(self.arcs) else np.zeros(len(key), bool)
-            done = open_[found]
-            gained[done] += self.weight[at[found]]
-            target[done] = self.target[at[found]]
-            open_ = open_[~found]
-            gained[open_] += self.backoff[state[open_]]
-            state[open_] = self.failure[state[open_]]
-            ended = state[open_] == 0
-            gained[open_[ended]] += alone[open_[ended]]
-            open_ = open_[~ended]
-        return gained, target
-
-
-def first_states(words: np.ndarray) -> Automaton:
-    """The automaton that knows single words only."""
-    none = np.zeros(0, np.int64)
-    states = len(words) + 1
-    return Automaton(words, none, none.astype(float), none, np.zeros(states), np.zeros(states, np.int64))
-
-
-def extend(model: Automaton, state: np.ndarray, word: np.ndarray, count: np.ndarray, total: np.ndarray, alone: np.ndarray, last: bool) -> tuple[Automaton, np.ndarray]:
-    """Add arcs for n-grams (``state``, ``word``) seen ``count`` times in histories seen ``total`` times.
-
-    Each becomes a state too, unless this is the ``last`` order.  Returns how often each
-    state was seen.
-    """
-    order = np.lexsort((word, state))
-    state, word, count = state[order], word[order], count[order]
-    chance = (count - DISCOUNT) / total[state]
-    shorter, target = model.step(model.failure[state], word, alone[word])
-    states = len(model.failure)
-    given, left = np.bincount(state, chance, states), np.bincount(state, 10.0**shorter, states)
-    backoff = model.backoff.copy()
-    own = np.unique(state)
-    backoff[own] = np.log10(np.maximum(1 - given[own], 1e-12) / np.maximum(1 - left[own], 1e-12))
-    failure = model.failure
-    if not last:
-        failure, backoff = np.append(failure, target), np.append(backoff, np.zeros(len(state)))
-        target, total = states + np.arange(len(state)), np.append(total, count)
-    arcs = np.append(model.arcs, state * (len(model.words) + 1) + word)
-    rank = np.argsort(arcs)
-    weight, target = np.append(model.weight, np.log10(chance)), np.append(model.target, target)
-    return Automaton(model.words, arcs[rank], weight[rank], target[rank], backoff, failure), total
-
-
-def traverse(model: Automaton, word: np.ndarray, alone: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weight of every token of texts laid end to end, and the state before it."""
-    pieces = -(-lengths // STRETCH)
-    text = np.repeat(np.arange(len(lengths)), pieces)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = np.cumsum(lengths) - lengths
-    first = start[text] + nth * STRETCH
-    # A state depends on the last words only, so each stretch begins a few words early.
-    at = np.maximum(start[text], first - (ORDER - 1))
-    stop = np.minimum(first + STRETCH, start[text] + lengths[text])
-    weights, states = np.zeros(len(word)), np.zeros(len(word), np.int64)
-    state = np.zeros(len(at), np.int64)
-    while len(at):
-        counted = at >= first
-        states[at[counted]] = state[counted]
-        gained, state = model.step(state, word[at], alone[at])
-        weights[at[counted]] = gained[counted]
-        at = at + 1
-        more = at < stop
-        at, stop, first, state = at[more], stop[more], first[more], state[more]
-    return weights, states
-
-
-def _numbers(words: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The number of each code among ``words``, from 1; 0 if it isn't there."""
-    if not len(words):
-        return np.zeros(len(codes), np.int64)
-    at = np.minimum(np.searchsorted(words, codes), len(words) - 1)
-    return np.where(words[at] == codes, at + 1, 0)
-
-
-def _ngram_counts(blocks: DataFrame, model: Automaton, first_state: int, least: float) -> list:
-    """``state, word, count`` of n-grams whose history is a state from ``first_state`` on."""
-    sent = blocks.sparkSession.sparkContext.broadcast(model)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        for batch in batches:
-            for held, lengths, tokens, words in zip(*(batch.column(c).to_pylist() for c in ("held", "lengths", "tokens", "words")), strict=True):
-                lengths = _unpack(lengths, np.int64)
-                word = _numbers(model.words, np.frombuffer(words, np.uint64))[_unpack(tokens, np.int32)]
-                _, state = traverse(model, word, np.zeros(len(word)), lengths)
-                learned = np.repeat(~np.array(held, bool), lengths)
-                arc, times = np.unique(state[kept := learned & (word > 0) & (state >= first_state)] * (len(model.words) + 1) + word[kept], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(times)], ["arc", "times"])
+def after_history(shorter: np.ndarray, times: np.ndarray, seen: np.ndarray, fresh: float) -> np.ndarray:
+    """Probability of a word after a history seen ``seen`` times, ``times`` of them before this word.
 
-    counts = blocks.select("held", "lengths", "tokens", "words").mapInArrow(count, "arc long, times long")
-    return counts.groupBy("arc").agg(F.sum("times").alias("times")).where(F.col("times") >= least).collect()
+    ``shorter`` is its probability after the history without its first word.  The backoff
+    weight is the chance that something new follows; it falls with a power of ``seen`` set by
+    ``fresh``, the share of n-grams seen only once, as numbers of different words do in text.
+    """
+    backoff = (1.0 + seen) ** (fresh - 1)
+    return (1 - backoff) * times / np.maximum(seen, 1) + backoff * shorter
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -275,56 +194,51 @@ def score_texts(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce("held", F.lit(True)).alias("held")
     )
     path = work_path(spark, "token-blocks")
-    token_blocks(documents, parts).write.parquet(path)
+    token_blocks(documents).write.parquet(path)
     blocks = spark.read.parquet(path)
     n_train = blocks.agg(F.sum("n_train")).first()[0] or 0
-    path = work_path(spark, "word-counts")
-    word_counts(blocks, parts, max(2, n_train / WORD_SHARE)).write.parquet(path)
+    path = work_path(spark, "ngram-counts")
+    ngram_counts(blocks, parts).write.parquet(path)
     counts = spark.read.parquet(path)
-    distinct, once, twice = (x or 0 for x in counts.agg(F.sum("distinct"), F.sum("once"), F.sum("twice")).first())
-    often = counts.where("often is not null").select("often", "often_counts").collect()
-    words = np.frombuffer(b"".join(r[0] for r in often), np.uint64)
-    total = np.frombuffer(b"".join(r[1] for r in often), np.int64)[np.argsort(words)]
-    taken = once / (once + 2 * twice) if once else DISCOUNT
-
-    def word_weights(count: np.ndarray) -> np.ndarray:
-        if not n_train:
-            return np.zeros(len(count))
-        return np.log10(np.where(count > 0, count - taken * (count > 0), taken * distinct) / n_train + 1e-300)
-
-    model = first_states(np.sort(words))
-    alone, total, first = word_weights(np.append(0, total)), np.append(n_train, total), 1
-    for order in range(2, ORDER + 1):
-        found = _ngram_counts(blocks, model, first, max(2, n_train / NGRAM_SHARE))
-        first = len(model.failure)
-        arc, times = np.array([r[0] for r in found], np.int64), np.array([r[1] for r in found], np.int64)
-        state, word = np.divmod(arc, len(model.words) + 1)
-        model, total = extend(model, state, word, times, total, alone, order == ORDER)
-    sent = spark.sparkContext.broadcast(model)
+    found = {r[0]: r[1:] for r in counts.groupBy("length").agg(F.sum("distinct"), F.sum("once"), F.sum("twice")).collect()}
+    distinct, once, twice = found.get(1, (0, 0, 0))
+    taken = once / (once + 2 * twice) if once and twice else DISCOUNT
+    fresh = {length: ones / max(kinds, 1) for length, (kinds, ones, _) in found.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 lengths, tokens = _unpack(row["lengths"], np.int64), _unpack(row["tokens"], np.int32)
-                count = np.concatenate([_unpack(c["counts"], np.int64) for c in row["known"]])
-                word = _numbers(sent.value.words, np.frombuffer(row["words"], np.uint64))[tokens]
-                weights, _ = traverse(sent.value, word, word_weights(count)[tokens], lengths)
+                words = _unpack_rising(row["words"])[tokens]
+                for length in range(1, ORDER + 1):
+                    last, code = ngrams(words, lengths, length)
+                    if not len(last):
+                        break
+                    known = np.concatenate([_unpack(c["counts"], np.int64) for c in row["known"] if c["length"] == length])
+                    times = known[np.unique(code, return_inverse=True)[1]]
+                    if length == 1:
+                        count = times
+                        chance = np.where(count > 0, count - taken, taken * distinct) / n_train if n_train else np.ones(len(count))
+                    else:
+                        chance[last] = after_history(chance[last], times, seen[last - 1], fresh[length])
+                    seen = np.zeros(len(words), np.int64)
+                    seen[last] = times
                 start = np.cumsum(lengths) - lengths
-                base = np.log10((count + 1) / (n_train + distinct + 1))[tokens]
+                base = np.log10((count + 1) / (n_train + distinct + 1))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(row["held"], pa.bool_()),
                         pa.array(lengths),
-                        pa.array(np.add.reduceat((count > 0).astype(np.int64)[tokens], start)),
+                        pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
                         pa.array(np.full(len(lengths), n_train, np.int64)),
                         pa.array(np.add.reduceat(base, start)),
-                        pa.array(np.add.reduceat(weights, start)),
+                        pa.array(np.add.reduceat(np.log10(chance + 1e-300), start)),
                     ],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
-    known = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("known"))
+    known = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("length", "part", "counts"))).alias("known"))
     told = blocks.select("block", "doc_ids", "held", "lengths", "tokens", "words").join(known, "block")
     return told.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -115,15 +115,39 @@ def test_best_two_fit_replaces_the_smallest():
     assert sorted(packing.best_two_fit({6: 1, 3: 1, 2: 2}, 10)[0][0]) == [2, 2, 6]
 
 
-def test_language_model_sums_to_one():
-    words, alone = np.array([5, 9], np.uint64), np.log10([0.2, 0.5, 0.3])
-    model, total = language_model.extend(
-        language_model.first_states(words), np.array([1, 2]), np.array([2, 2]), np.array([3, 2]), np.array([10, 5, 3]), alone, False
-    )
-    model, _ = language_model.extend(model, np.array([3]), np.array([1]), np.array([2]), total, alone, True)
-    for state in range(len(model.failure)):
-        gained, _ = model.step(np.full(3, state), np.arange(3), alone)
-        assert (10**gained).sum() == pytest.approx(1)
+def _model(texts: list[list], word: object, history: tuple) -> float:
+    """Probability of a word after a history, counted anew in the training texts."""
+    count = [Counter(tuple(t[i : i + n]) for t in texts for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    ones = [sum(v == 1 for v in c.values()) for c in count]
+    twice = sum(v == 2 for v in count[0].values())
+    taken = ones[0] / (ones[0] + 2 * twice) if ones[0] and twice else 0.5
+    seen = count[0][(word,)]
+    chance = (seen - taken if seen else taken * len(count[0])) / count[0].total()
+    for n in range(1, len(history) + 1):
+        own = history[-n:]
+        backoff = (1 + count[n - 1][own]) ** (ones[n] / len(count[n]) - 1)
+        chance = (1 - backoff) * count[n][*own, word] / max(count[n - 1][own], 1) + backoff * chance
+    return chance
+
+
+def test_language_model_sums_to_one(spark):
+    train = ["a b a b c", "a b c a", "c b a a b", "d e"]
+    tokens = [[*t.split(), None] for t in train]
+    for history in [(), ("a",), ("a", "b"), ("b", "a"), ("e", "a"), ("e", "e"), ("x", "b")]:
+        assert sum(_model(tokens, w, history) for w in ("a", "b", "c", "d", "e", None, "unseen")) == pytest.approx(1)
+    texts = [*train, "a b c", "b x a b d", ""]
+    rows = spark.createDataFrame([(i, t, i > 3) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    for r in language_model.score_texts(rows.repartition(3)).collect():
+        own = [*texts[r.doc_id].split(), None]
+        expected = sum(np.log10(_model(tokens, w, tuple(own[max(0, i - 2) : i]))) for i, w in enumerate(own))
+        assert r.score == pytest.approx(expected)
+
+
+def test_language_model_knows_rare_ngrams_of_a_long_corpus(spark):
+    texts = [_prose(1, 50_000), "green zebra", "green zebra", "zebra green", "green zebra"]
+    rows = spark.createDataFrame([(i, t, i > 2) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    score = {r.doc_id: r.score for r in language_model.score_texts(rows).collect()}
+    assert score[4] > score[3] + 2
 
 
 def test_language_model_counts(documents):
