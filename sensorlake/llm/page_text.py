@@ -3,9 +3,9 @@
 Tags that occur equally often on every page of a host were written by its template, not by
 an author.  Tags are therefore grouped by their occurrence vector over the host's pages, kept
 as two sums of page hashes so that a host of any size costs one row per tag.  Groups found on
-most pages are the template's tags; where they nest they divide each page into slots.  The
-slots of the article are its text: those inside the template's ``article`` or ``main`` element
-if it has one, else all that lie outside menus, footers, adverts and the like.
+most pages are the template's tags.  A page's text is what its template ``article`` or ``main``
+element holds if the page has one, else all that lies outside menus, footers, adverts and the
+like.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.IGNORECASE)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 ARTICLE = {"article", "main"}
+#: Elements that hold the article whatever their class, id or role says.
+HOLDERS = ARTICLE | {"body"}
 #: Elements around the article, and words in the class, id or role of such elements.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu"}
 ASIDE_WORDS = set(
@@ -90,7 +92,8 @@ def template_tags(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str, template: set[str]) -> str:
     """The text of the article's slots: one line for each block, white space as single spaces."""
-    in_article = any(t.split(" ")[0] in ARTICLE for t in template)
+    tags = list(_tags(page))
+    in_article = any(name in ARTICLE and not slash and token in template for token, slash, name, *_ in tags)
     blocks, words, last = [], [], 0
     stack: list[tuple[str, bool, bool]] = []  # name, inside the article, set aside
     inside, aside = False, False
@@ -101,7 +104,7 @@ def main_text(page: str, template: set[str]) -> str:
             blocks.append(block)
         words.clear()
 
-    for token, slash, name, start, end in _tags(page):
+    for token, slash, name, start, end in tags:
         if (inside or not in_article) and not aside:
             words.append(page[last:start])
         last = end
@@ -114,7 +117,7 @@ def main_text(page: str, template: set[str]) -> str:
         if not slash:
             stack.append((name, inside, aside))
             inside = inside or name in ARTICLE and token in template
-            aside = aside or name in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", token)[1:])
+            aside = aside or name in ASIDE or name not in HOLDERS and not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", token)[1:])
         elif any(name == held[0] for held in stack):
             while True:
                 held, inside, aside = stack.pop()

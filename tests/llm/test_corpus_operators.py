@@ -193,6 +193,13 @@ def test_page_text(spark):
     assert found == {0: "A & b\nOne two\nthree 0", 1: "A & b\nOne two\nthree 1", 2: "A & b\nOne two\nthree 2", 3: "", 4: "alone"}
 
 
+def test_page_text_of_mixed_layouts(spark):
+    layouts = ["<body class='no-sidebar'><article id='share-prices'><p>story {}</article>"] * 3 + ["<body class='no-sidebar'><div><p>story {}</div>"] * 2
+    rows = [(i, "https://a.example/x", page.format(i)) for i, page in enumerate(layouts)]
+    found = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"story {i}" for i in range(5)}
+
+
 def test_toxicity_tolerates_inserted_characters():
     """The insults are the made-up words of the labelled texts."""
     texts = [f"{_prose(i, 40)} grobnik {_prose(i + 500, 20)}." for i in range(40)] + [f"{_prose(i, 60)}." for i in range(100, 180)]
