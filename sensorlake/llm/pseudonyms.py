@@ -5,12 +5,16 @@ value gets the same pseudonym in every document, different values get different
 whoever has the key can undo it:
 
 * e-mail addresses: letters and digits before the ``@`` change within their kind,
-* phone numbers in international form: all digits after the country code,
-* card and account numbers of 13 to 19 digits: all digits; a valid check digit stays valid,
+* phone numbers in international form: all digits after the country code; national ones of
+  3, 3 and 4 digits: all digits,
+* card and account numbers of 13 to 19 digits, cards also in groups: all digits; a valid
+  check digit stays valid,
 * social security numbers: all digits,
 * IPv4 addresses, and dates from 1900 to 2099-10-03: to others that are valid too,
 * credentials of 32 or more hexadecimal digits in quotes.
 
+Spaces, hyphens and the like between digits stay in place and don't change the pseudonym.
+
 Everything runs as built-in SQL functions.
 """
 
@@ -26,8 +30,18 @@ ROUNDS = 8
 KEY_SETTING, DEFAULT_KEY = "spark.sensorlake.pseudonymKey", "sensorlake"
 
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+(?=@[A-Za-z0-9-]{1,63}\.[A-Za-z])"
-PHONE = r"(?=[(0-9])(?<=\+[0-9]{1,3}[ -]?)\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9.])[0-9]{13,19}(?![0-9])"
+#: Country codes; none begins with another.
+COUNTRY = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|2[1-689][0-9]|3[578][0-9]|42[0-9]|5[09][0-9]|6[7-9][0-9]|8[0578][0-9]|9[679][0-9])"
+TEN_DIGITS = r"\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9]|[ .-][0-9]{1,3}(?![0-9]))"
+PHONE = (
+    rf"(?=[(0-9])(?<=\+{COUNTRY}[ .-]?)(?:{TEN_DIGITS}|\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,11}}(?![0-9]))"
+    r"|(?<![0-9.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9]|[.-][0-9])"
+)
+#: Cards in groups begin with 3 to 6 or 22 to 27, unlike rows of years.
+GROUPED = "|".join(
+    f"(?:[3-6][0-9]|2[2-7])[0-9]{{2}}{gap}(?:[0-9]{{4}}{gap}[0-9]{{4}}{gap}[0-9]{{4}}|[0-9]{{6}}{gap}[0-9]{{4,5}})" for gap in " -"
+)
+CARD = rf"(?<![0-9.])(?:[0-9]{{13,19}}|{GROUPED})(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])"
@@ -129,12 +143,28 @@ def _date(value: Column, key: Column) -> Column:
     return changed
 
 
+def _grouped(value: Column, key: Column) -> Column:
+    """A number with signs between its digits: the digits change as if they stood alone."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    fresh = F.when(F.length(digits) > 12, _card(digits, key)).otherwise(permuted_text(digits, key))
+
+    def filled(fresh: Column) -> Column:
+        def sign(char: Column, i: Column) -> Column:
+            place = F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", ""))
+            return F.when(char.between("0", "9"), F.substr(fresh, place, F.lit(1))).otherwise(char)
+
+        return F.array_join(F.transform(F.split(value, ""), sign), "")
+
+    return F.transform(F.array(fresh), filled)[0]
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one personal value, by its format."""
     return (
         F.when(value.rlike("^[0-9]{13,19}$"), _card(value, key))
         .when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), _address(value, key))
         .when(value.rlike(r"^[0-9]{2,4}[./-][0-9]{2}[./-][0-9]{2,4}$") & ~value.rlike("^[0-9]{3}-"), _date(value, key))
+        .when(value.rlike(r"^[(0-9][0-9]*[ ().-][0-9 ().-]*[0-9]$"), _grouped(value, key))
         .otherwise(permuted_text(value, key, F.when(value.rlike("^[0-9a-fA-F]{32,}$"), 6).otherwise(26)))
     )
 

@@ -173,6 +173,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert every.distinct().count() == 1000
 
 
+def test_pseudonyms_of_grouped_numbers(spark):
+    """All personal values are made up for the test."""
+    values = ["+44 20 7946 0958", "+442079460958", "+49 30 1234567", "555-123-4567", "+1 555 123 4567", "4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"]
+    texts = [f"call {v} now" for v in values] + ["in 2019 2020 2021 2022 we"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = [r.text for r in pseudonyms.with_pseudonyms(rows, "key").orderBy("doc_id").collect()]
+    shape = [["0" if c.isdigit() else c for c in t] for t in texts]
+    assert [["0" if c.isdigit() else c for c in t] for t in found] == shape and found[-1] == texts[-1]
+    assert all(a != b for a, b in zip(found[:-1], texts, strict=False))
+    digits = ["".join(c for c in t if c.isdigit()) for t in found]
+    assert digits[0] == digits[1] and digits[0][:2] == "44" and digits[2][:2] == "49" and digits[4] == "1" + digits[3]
+    assert digits[5] == digits[6] == digits[7]
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(60)] + [(60, None), (61, [1.0, None]), (62, [float("nan")])]
