@@ -1,6 +1,7 @@
 """Remove lines that repeat, exactly or nearly, an earlier line of the corpus.
 
-Lines are compared as sets of 5-word shingles; a line of fewer words is never removed.
+Lines are compared as sets of 5-word shingles; a line of fewer words is one shingle, so it
+goes only if an earlier line has the same words.
 Of lines with equal sets only the first stays.  The rest is an exact set-similarity join:
 the tokens of a line are ordered by rarity, and two lines are candidates if they share a
 token in the short prefixes that similar lines must share, if their lengths allow a
@@ -24,8 +25,8 @@ from sensorlake.llm.words import NOT_SPACE, Words, as_list, in_slices, runs, spl
 from sensorlake.session import table_path, work_path
 
 
-def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None) -> tuple[TokenSets, np.ndarray, np.ndarray]:
-    """Shingle sets of all lines of enough words, with the row and number of each line.
+def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None, least: int = 1) -> tuple[TokenSets, np.ndarray, np.ndarray]:
+    """Shingle sets of all lines of ``least`` words or more, with the row and number of each line.
 
     ``wanted`` may hold the numbers of the lines to take from each row.
     """
@@ -38,7 +39,7 @@ def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None) -> tuple[TokenS
     size = np.diff(np.append(np.flatnonzero(new), len(place)))
     row = words.row[new]
     number = place[new] - np.searchsorted(breaks, offsets)[row]
-    enough = size >= SHINGLE_WORDS
+    enough = size >= least
     if wanted is not None:
         asked = [set(x) for x in wanted.to_pylist()]
         enough &= np.array([n in asked[r] for r, n in zip(row.tolist(), number.tolist(), strict=True)], bool)
@@ -51,7 +52,8 @@ def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None) -> tuple[TokenS
 
 
 def line_sets(part: pa.RecordBatch) -> TokenSets:
-    return _lines(part)[0]
+    """Sets of the lines that can be similar to one with another set: those of several shingles."""
+    return _lines(part, least=SHINGLE_WORDS + 1)[0]
 
 
 def _name_lines(documents: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def test_repeated_lines(documents):
     for i, text in enumerate(_texts()):
         lines = []
         for line in (text or "").split("\n"):
-            own = _shingles(line) if len(line.split()) >= 5 else set()
+            own = _shingles(line)
             if not any(_similar(own, e) for e in earlier):
                 lines.append(line)
             earlier.append(own)
