@@ -7,6 +7,9 @@ already stored on the dates the batch touches (partition pruning on
 ``date``) removes the rest.  A batch counts as written once its folder holds
 the marker that Spark adds last; then a replay is skipped.  A folder left half
 written is not read, and a replay replaces it.  Writes are retried.
+
+Several jobs may append to one table.  Each numbers its batches from 0, so a
+batch is known by the name of its writer and its number.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import logging
 import time as _time
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,7 @@ from sensorlake.schemas import READING_COLUMNS, READING_KEY, READING_SCHEMA
 
 log = logging.getLogger(__name__)
 
-INITIAL_BATCH = -1
+INITIAL_BATCH = "-1"
 
 
 def with_retries(action, retries: int = 5, pause_seconds: float = 1.0):
@@ -61,11 +65,16 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-def batch_folders(spark: SparkSession, path: str, written: bool = True) -> list[int]:
-    """Ids of the ``batch=<id>`` folders under ``path``: the completely written ones, or all."""
+def batch_name(batch_id: int, writer: str = "") -> str:
+    """The folder value of a writer's batch; writers go by a digest, since their names are often paths."""
+    return f"{sha256(writer.encode()).hexdigest()[:16]}-{batch_id}" if writer else str(batch_id)
+
+
+def batch_folders(spark: SparkSession, path: str, written: bool = True) -> list[str]:
+    """Names of the ``batch=<name>`` folders under ``path``: the completely written ones, or all."""
     fs, pattern = _file_system(spark, f"{path}/batch=*/_SUCCESS" if written else f"{path}/batch=*")
     found = [s.getPath() for s in fs.globStatus(pattern) or []]
-    return sorted(int((p.getParent() if written else p).getName().split("=", 1)[1]) for p in found)
+    return sorted((p.getParent() if written else p).getName().split("=", 1)[1] for p in found)
 
 
 class RawReadingsTable:
@@ -74,13 +83,13 @@ class RawReadingsTable:
         self.path = path.rstrip("/")
         self.retries = retries
         self.schema = T.StructType(
-            [*READING_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("date", T.DateType())]
+            [*READING_SCHEMA.fields, T.StructField("batch", T.StringType()), T.StructField("date", T.DateType())]
         )
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch: str) -> None:
         out = rows.select(*READING_COLUMNS).withColumn("date", utc_date("time")).hint("rebalance", F.col("date"))
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date")
-        with_retries(lambda: writer.parquet(f"{self.path}/batch={batch_id}"), self.retries)
+        with_retries(lambda: writer.parquet(f"{self.path}/batch={batch}"), self.retries)
 
     def create(self, rows: DataFrame | None = None) -> "RawReadingsTable":
         """Start the table, optionally with stored rows (kept as they are, repeats included)."""
@@ -88,7 +97,7 @@ class RawReadingsTable:
             self._write(rows, INITIAL_BATCH)
         return self
 
-    def batches(self) -> list[int]:
+    def batches(self) -> list[str]:
         return batch_folders(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -101,12 +110,13 @@ class RawReadingsTable:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
 
-    def append_first_arrivals(self, readings: DataFrame, batch_id: int) -> bool:
+    def append_first_arrivals(self, readings: DataFrame, batch_id: int, writer: str = "") -> bool:
         """Append readings (with ``timestamp, partition, offset``) whose key is new.
 
-        Returns False when the batch was already appended.
+        Returns False when this batch of ``writer`` was already appended.
         """
-        if is_written(self.spark, f"{self.path}/batch={batch_id}"):
+        batch = batch_name(batch_id, writer)
+        if is_written(self.spark, f"{self.path}/batch={batch}"):
             return False
         first = first_arrival_per_key(readings, READING_KEY).withColumn("date", utc_date("time"))
         first = first.persist()
@@ -116,14 +126,14 @@ class RawReadingsTable:
                 return True
             if path_exists(self.spark, self.path):
                 # What an interrupted attempt left of this batch is about to be replaced.
-                others = self._stored().where((F.col("batch") != batch_id) & F.col("date").isin(touched))
+                others = self._stored().where((F.col("batch") != batch) & F.col("date").isin(touched))
                 stored = others.select(*READING_KEY, "date").alias("s")
                 cond = reduce(lambda a, b: a & b, [F.col(f"n.{c}") == F.col(f"s.{c}") for c in READING_KEY])
                 cond = cond & (F.col("n.date") == F.col("s.date"))
                 fresh = first.alias("n").join(stored, cond, "left_anti")
             else:
                 fresh = first
-            self._write(fresh.select(*READING_COLUMNS), batch_id)
+            self._write(fresh.select(*READING_COLUMNS), batch)
         finally:
             first.unpersist()
         return True

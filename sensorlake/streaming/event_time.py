@@ -42,7 +42,8 @@ from sensorlake.sinks.console import print_rows
 from sensorlake.sinks.keyed import AppendTable
 from sensorlake.sinks.raw import RawReadingsTable, batch_folders, remove_folder, with_retries
 from sensorlake.sources.tables import spread
-from sensorlake.sources.topic import TopicSource, read_topic
+from sensorlake.sources.topic import TopicSource
+from sensorlake.streaming.topic_jobs import positions_once
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
     ]
 )
-MARK_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType()), T.StructField("checkpoint", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -115,11 +116,18 @@ class EventTimeIngest:
         self.late = AppendTable(spark, f"{self.base}/late_pairs", columns=LATE_COLUMNS, time_col="time", schema=LATE_SCHEMA)
         self.state_path = f"{self.base}/window_state"
         self.mark_path = f"{self.base}/watermark_state"
+        self.checkpoint: str | None = None
         self._own_versions: list[int] = []
 
     # -- state ---------------------------------------------------------------
     def _last_committed(self) -> int | None:
-        return max(batch_folders(self.spark, self.mark_path), default=None)
+        return max(map(int, batch_folders(self.spark, self.mark_path)), default=None)
+
+    def _check_owner(self, batch_id: int, last: int) -> None:
+        """Refuse a batch of another checkpoint: batch numbers say nothing across checkpoints."""
+        owner = self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.mark_path}/batch={last}").first()["checkpoint"]
+        if batch_id < last or (owner and self.checkpoint and owner != self.checkpoint):
+            raise ValueError(f"batch {batch_id} of {self.checkpoint} after batch {last}: {self.base} belongs to the checkpoint {owner}")
 
     def _load_state(self, batch_id: int | None) -> tuple[DataFrame, int | None]:
         """Open windows and greatest event time (epoch microseconds) after a committed batch."""
@@ -130,7 +138,7 @@ class EventTimeIngest:
         return state, mark["max_micros"]
 
     def _commit(self, batch_id: int, max_micros: int | None) -> None:
-        mark = self.spark.createDataFrame([(max_micros,)], MARK_SCHEMA).coalesce(1)
+        mark = self.spark.createDataFrame([(max_micros, self.checkpoint)], MARK_SCHEMA).coalesce(1)
         with_retries(lambda: mark.write.mode("overwrite").parquet(f"{self.mark_path}/batch={batch_id}"), self.retries)
         # Readers may still use the version before this one; older ones of this run can go.
         self._own_versions.append(batch_id)
@@ -142,8 +150,8 @@ class EventTimeIngest:
     # -- one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last = self._last_committed()
-        if last is not None and batch_id < last:
-            raise ValueError(f"batch {batch_id} after batch {last}: {self.base} belongs to another checkpoint")
+        if last is not None:
+            self._check_owner(batch_id, last)
         if batch_id == last:
             log.info("batch %d already processed", batch_id)
             return
@@ -212,8 +220,9 @@ class EventTimeIngest:
 
     # -- the streaming query -------------------------------------------------
     def start(self, source: TopicSource, checkpoint: str, trigger: dict | None = None):
-        stream = read_topic(self.spark, source)
-        writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        """Start the query.  A topic position that the source holds several times counts once, whatever batches its copies are in."""
+        self.checkpoint = checkpoint.rstrip("/")
+        writer = positions_once(self.spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
         writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
         return writer.start()
 

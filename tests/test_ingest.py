@@ -171,6 +171,50 @@ def test_batches_of_another_checkpoint_are_refused(spark, split_topic):
         job.process(batch, 0)
 
 
+def test_new_checkpoint_on_old_tables_is_refused(spark, split_topic):
+    """A new checkpoint counts from 0 again, so its batches would pass for those already processed."""
+    staged, base = work_path(spark, "renewed"), work_path(spark, "renewed-tables")
+    spark.read.parquet(split_topic[0][0]).write.parquet(staged)
+    source = TopicSource("parquet", path=staged)
+    EventTimeIngest(spark, base, console=False).run_to_end(source, work_path(spark, "old-ck"))
+    before = EventTimeIngest(spark, base, console=False).raw.read().count()
+    with pytest.raises(Exception, match="belongs to the checkpoint"):
+        EventTimeIngest(spark, base, console=False).run_to_end(source, work_path(spark, "new-ck"))
+    assert EventTimeIngest(spark, base, console=False).raw.read().count() == before
+
+
+def _message(spark, offset: int, time: str, value: float = 1.0, device: int = 1, partition: int = 0):
+    """One made-up topic record that arrives a moment after its event time."""
+    text = f'{{"device_id": {device}, "device_type": "Pump", "sensor_type": "current", "sensor_val": {value}, "location": null, "time": "{time}"}}'
+    row = f"SELECT {partition} AS partition, {offset}L AS offset, TIMESTAMP '{time}' + INTERVAL 1 SECOND AS timestamp, "
+    return spark.sql(row + f"CAST('{device}' AS BINARY) AS key, CAST('{text}' AS BINARY) AS value, 'plant-telemetry' AS topic")
+
+
+def test_copies_of_a_position_in_two_batches_count_once(spark):
+    staged = work_path(spark, "copies")
+    first, second, third = (_message(spark, i, f"2025-05-20T10:00:0{i}") for i in range(3))
+    first.union(second).coalesce(1).write.parquet(f"{staged}/a")
+    second.union(third).coalesce(1).write.parquet(f"{staged}/b")
+    source = TopicSource("parquet", path=staged, options={"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+    job = EventTimeIngest(spark, work_path(spark, "copies-tables"), 60, 60, "tumbling", console=False)
+    job.run_to_end(source, work_path(spark, "copies-ck"))
+    assert [r["count"] for r in job.windows(include_open=True).collect()] == [3]
+
+
+def test_second_job_on_the_raw_table_adds_its_readings(spark):
+    from sensorlake.sinks.raw import RawReadingsTable
+    from sensorlake.streaming.topic_jobs import append_readings
+
+    table = RawReadingsTable(spark, work_path(spark, "two-writers"))
+    for job in range(2):
+        staged, checkpoint = work_path(spark, "writer"), work_path(spark, "writer-ck")
+        for reading in range(3):
+            _message(spark, reading, f"2025-05-2{job}T10:00:0{reading}").write.mode("append").parquet(staged)
+        for _ in range(2):  # the second run finds nothing new
+            append_readings(spark, TopicSource("parquet", path=staged), table, checkpoint)
+        assert table.read().count() == 3 * (job + 1)
+
+
 def test_spark_watermarked_windows_emit_closed_windows_once(spark, small_dir):
     import datetime as dt
 
