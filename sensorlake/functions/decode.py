@@ -8,7 +8,8 @@ fraction, all inside the JVM with no Python UDF.
 Strict rules (the event-time job):
   * the value is UTF-8 text holding a JSON object;
   * all six fields ``device_id, device_type, sensor_type, sensor_val,
-    location, time`` are present (``null`` counts as present);
+    location, time`` are present (``null`` counts as present; a
+    ``device_type`` or ``location`` that is neither text nor ``null`` does not);
   * ``device_id`` is a whole number, or a string holding one, within int range;
   * ``sensor_type`` is a string;
   * ``sensor_val`` is a number or a numeric string, not null;
@@ -93,7 +94,7 @@ def field_columns(doc: Column | None = None, text: Column | None = None) -> dict
     doc = F.col("_doc") if doc is None else doc
     text = F.col("_text") if text is None else text
     sub = {name: _field(doc, name) for name in JSON_FIELD_NAMES}
-    kind = {name: F.schema_of_variant(sub[name]) for name in ("device_id", "sensor_type", "sensor_val", "time")}
+    kind = {name: F.schema_of_variant(sub[name]) for name in JSON_FIELD_NAMES}
     # Whole numbers in int range are exact in a double, so a double exposes a fraction.
     id_num = F.try_variant_get(sub["device_id"], "$", "double")
     val_num = F.try_variant_get(sub["sensor_val"], "$", "double")
@@ -111,16 +112,17 @@ def field_columns(doc: Column | None = None, text: Column | None = None) -> dict
     )
     val_ok = (_is_number(kind["sensor_val"]) | _is_numeric_text(kind["sensor_val"], sub["sensor_val"])) & val_num.isNotNull()
     present = {name: sub[name].isNotNull() for name in JSON_FIELD_NAMES}
+    is_label = {name: F.coalesce(kind[name].isin("STRING", "VOID"), F.lit(False)) for name in ("device_type", "location")}
     is_null = {name: F.is_variant_null(sub[name]) for name in ("device_id", "sensor_val", "time")}
     # A valid JSON text that opens with a brace is an object.
     is_object = doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
     return {
         "_is_object": F.coalesce(is_object, F.lit(False)),
         "_all_present": present["device_id"]
-        & present["device_type"]
+        & is_label["device_type"]
         & present["sensor_type"]
         & present["sensor_val"]
-        & present["location"]
+        & is_label["location"]
         & present["time"],
         "_id_ok": F.coalesce(id_ok, F.lit(False)),
         "_type_ok": F.coalesce(kind["sensor_type"] == F.lit("STRING"), F.lit(False)),

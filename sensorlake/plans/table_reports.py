@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import gaps, quality, series
+from sensorlake.operators.correlation import sensor_pair_correlation as pair_correlation
+from sensorlake.operators.runs import machine_run_stats as run_stats
 from sensorlake.sources.tables import aggregates, readings
 
 AS_OF = "2025-06-01T00:00:00"
@@ -38,6 +40,42 @@ SELECT CAST(time AS DATE) AS date, device_id, device_type, sensor_type,
 FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY ALL
 """
 
+MACHINE_RUN_STATS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings),
+times AS (
+  SELECT device_id, time, coalesce(epoch_us(time) - lag(epoch_us(time)) OVER w > 60000000, true) AS starts
+  FROM (SELECT DISTINCT device_id, time FROM r) WINDOW w AS (PARTITION BY device_id ORDER BY time)),
+runs AS (SELECT device_id, time, count_if(starts) OVER (PARTITION BY device_id ORDER BY time) AS run FROM times),
+spans AS (SELECT device_id, run, min(time) AS run_start, max(time) AS run_end FROM runs GROUP BY ALL)
+SELECT device_id, run_start, run_end, sensor_type, avg(sensor_val) AS average_val, min(sensor_val) AS min_val,
+       max(sensor_val) AS max_val, count(*) AS "count"
+FROM r JOIN runs USING (device_id, time) JOIN spans USING (device_id, run)
+GROUP BY device_id, run_start, run_end, sensor_type
+"""
+
+HOURLY_GAPFILLED_SERIES_SQL = """
+WITH hourly AS (
+  SELECT device_id, lower(trim(sensor_type, ' ' || chr(9) || chr(10) || chr(13))) AS sensor_type, date_trunc('hour', time) AS hour,
+         count(*) AS readings, avg(sensor_val) AS average_val
+  FROM (SELECT DISTINCT * FROM sensor_readings WHERE sensor_val IS NOT NULL) GROUP BY ALL),
+grid AS (
+  SELECT device_id, sensor_type, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+  FROM hourly GROUP BY device_id, sensor_type)
+SELECT device_id, sensor_type, hour, coalesce(readings, 0) AS readings,
+       last_value(average_val IGNORE NULLS) OVER (PARTITION BY device_id, sensor_type ORDER BY hour) AS average_val,
+       readings IS NULL AS filled
+FROM grid LEFT JOIN hourly USING (device_id, sensor_type, hour)
+"""
+
+SENSOR_PAIR_CORRELATION_SQL = """
+WITH v AS (SELECT device_id, time, sensor_type, max(sensor_val) AS value FROM sensor_readings
+           WHERE sensor_val IS NOT NULL GROUP BY ALL)
+SELECT a.device_id, a.sensor_type AS sensor_a, b.sensor_type AS sensor_b, count(*) AS rounds,
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+FROM v a JOIN v b ON a.device_id = b.device_id AND a.time = b.time AND a.sensor_type < b.sensor_type
+GROUP BY ALL HAVING count(*) >= 30
+"""
+
 LATEST_READINGS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY time DESC, device_id ASC, sensor_type ASC, sensor_val ASC NULLS LAST,
                                         device_type ASC NULLS FIRST, location ASC NULLS FIRST) AS INTEGER) AS rank,
@@ -281,3 +319,18 @@ def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slope of each series' daily mean over the 90 days before 2025-06-01, to catch slow drift."""
     return series.drift(readings(spark, tables_dir), "2025-03-03T00:00:00", min_days=7)
+
+
+def machine_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every sensor in each operating run of its device."""
+    return run_stats(readings(spark, tables_dir))
+
+
+def hourly_gapfilled_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means of every series without gaps; empty hours repeat the mean before them."""
+    return gaps.hourly_gapfilled(readings(spark, tables_dir))
+
+
+def sensor_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each pair of a device's sensors over the rounds that hold both."""
+    return pair_correlation(readings(spark, tables_dir))

@@ -100,6 +100,13 @@ class RawReadingsTable:
     def batches(self) -> list[str]:
         return batch_folders(self.spark, self.path)
 
+    def next_batch(self, writer: str) -> int:
+        """The first batch number that ``writer`` has not finished, for writers that keep no count of their own."""
+        finished, number = set(self.batches()), 0
+        while batch_name(number, writer) in finished:
+            number += 1
+        return number
+
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], READING_SCHEMA)

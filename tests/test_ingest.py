@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from made_up import message
 from oracle import assert_matches_sql, spark_frame, assert_same_rows
 from sensorlake.plans import ingest as plans
 from sensorlake.session import work_path
@@ -183,16 +184,9 @@ def test_new_checkpoint_on_old_tables_is_refused(spark, split_topic):
     assert EventTimeIngest(spark, base, console=False).raw.read().count() == before
 
 
-def _message(spark, offset: int, time: str, value: float = 1.0, device: int = 1, partition: int = 0):
-    """One made-up topic record that arrives a moment after its event time."""
-    text = f'{{"device_id": {device}, "device_type": "Pump", "sensor_type": "current", "sensor_val": {value}, "location": null, "time": "{time}"}}'
-    row = f"SELECT {partition} AS partition, {offset}L AS offset, TIMESTAMP '{time}' + INTERVAL 1 SECOND AS timestamp, "
-    return spark.sql(row + f"CAST('{device}' AS BINARY) AS key, CAST('{text}' AS BINARY) AS value, 'plant-telemetry' AS topic")
-
-
 def test_copies_of_a_position_in_two_batches_count_once(spark):
     staged = work_path(spark, "copies")
-    first, second, third = (_message(spark, i, f"2025-05-20T10:00:0{i}") for i in range(3))
+    first, second, third = (message(spark, i, f"2025-05-20T10:00:0{i}") for i in range(3))
     first.union(second).coalesce(1).write.parquet(f"{staged}/a")
     second.union(third).coalesce(1).write.parquet(f"{staged}/b")
     source = TopicSource("parquet", path=staged, options={"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
@@ -209,7 +203,7 @@ def test_second_job_on_the_raw_table_adds_its_readings(spark):
     for job in range(2):
         staged, checkpoint = work_path(spark, "writer"), work_path(spark, "writer-ck")
         for reading in range(3):
-            _message(spark, reading, f"2025-05-2{job}T10:00:0{reading}").write.mode("append").parquet(staged)
+            message(spark, reading, f"2025-05-2{job}T10:00:0{reading}").write.mode("append").parquet(staged)
         for _ in range(2):  # the second run finds nothing new
             append_readings(spark, TopicSource("parquet", path=staged), table, checkpoint)
         assert table.read().count() == 3 * (job + 1)

@@ -5,6 +5,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+import made_up
 from oracle import assert_matches_sql, run_sql, spark_frame
 from sensorlake.plans import table_reports as plans
 from sensorlake.schemas import READING_COLUMNS, READING_KEY
@@ -14,6 +15,9 @@ CASES = [
     (plans.sensor_stats, plans.SENSOR_STATS_SQL),
     (plans.sensor_stats_zero_seeded, plans.SENSOR_STATS_ZERO_SEEDED_SQL),
     (plans.daily_device_stats, plans.DAILY_DEVICE_STATS_SQL),
+    (plans.machine_run_stats, plans.MACHINE_RUN_STATS_SQL),
+    (plans.hourly_gapfilled_series, plans.HOURLY_GAPFILLED_SERIES_SQL),
+    (plans.sensor_pair_correlation, plans.SENSOR_PAIR_CORRELATION_SQL),
     (plans.latest_readings, plans.LATEST_READINGS_SQL),
     (plans.latest_aggregates, plans.LATEST_AGGREGATES_SQL),
     (plans.latest_value_per_series, plans.LATEST_VALUE_PER_SERIES_SQL),
@@ -86,3 +90,31 @@ def test_gaps_independent_of_slicing(spark, small_dir, slices):
 
 def test_seasonality_matches_sql(spark, tables_dir):
     assert_matches_sql(plans.series_seasonality_report(spark, tables_dir), tables_dir, plans.SERIES_SEASONALITY_REPORT_SQL)
+
+
+def test_runs_go_on_over_days_and_end_after_a_minute(spark):
+    rows = [(60 * i, 1, "current", float(i)) for i in range(4000)]  # a gap of exactly 60 s ends nothing
+    rows += [(60 * 3999 + 61, 1, "current", None), (60 * 3999 + 61, 1, "pressure", 2.0), (0, 2, "current", 1.0), rows[5]]
+    found = plans.run_stats(made_up.readings(spark, rows)).orderBy("device_id", "run_start", "sensor_type").collect()
+    second = made_up.at(60 * 3999 + 61).replace(tzinfo=None)
+    assert [(r.device_id, r.sensor_type, r["count"], r.average_val) for r in found] == [
+        (1, "current", 4000, 1999.5), (1, "current", 1, None), (1, "pressure", 1, 2.0), (2, "current", 1, 1.0)
+    ]
+    assert [r.run_end for r in found[1:3]] == [second, second]
+    assert (found[0].run_end - found[0].run_start).total_seconds() == 60 * 3999
+
+
+def test_a_month_without_values_repeats_the_last_mean(spark):
+    hour, month = 3600, 30 * 24
+    rows = [(0, 1, " Current", 1.0), (10, 1, "current\t", 3.0), (hour * month, 1, "current", 8.0), (hour * 2, 1, "current", None)]
+    found = plans.gaps.hourly_gapfilled(made_up.readings(spark, rows)).orderBy("hour").collect()
+    assert len(found) == month + 1 and {r.sensor_type for r in found} == {"current"}
+    assert {(r.average_val, r.readings, r.filled) for r in found[1:-1]} == {(2.0, 0, True)}
+    assert (found[0].readings, found[-1].average_val, found[-1].filled) == (2, 8.0, False)
+
+
+def test_a_sensor_that_never_changes_correlates_with_nothing(spark):
+    rows = [(i, 1, sensor, value) for i in range(30) for sensor, value in (("a", float(i)), ("b", 0.1), ("c", -2.0 * i), ("d", None if i else 1.0))]
+    found = {(r.sensor_a, r.sensor_b): r.correlation for r in plans.pair_correlation(made_up.readings(spark, rows + rows[:9])).collect()}
+    assert found.keys() == {("a", "b"), ("a", "c"), ("b", "c")} and found["a", "b"] is None and found["b", "c"] is None
+    assert found["a", "c"] == pytest.approx(-1)
