@@ -1,16 +1,9 @@
 """Gaps between consecutive readings of a series, without gathering a series in one task.
 
-Consecutive distinct reading times of a series are paired like this:
-
-1. the distinct ``(device_id, sensor_type, time)`` rows are range-partitioned
-   on that order into slices (``range_slices``), so one busy series is spread
-   over many slices;
-2. inside a slice, ``lag`` over the series ordered by time gives the previous
-   time;
-3. the first row of a series in a slice takes the greatest time of the same
-   series in earlier slices, from a table with one row per (slice, series);
-4. the typical interval is the series' median gap from a quantile sketch,
-   which combines map-side, and gaps longer than ``factor`` times it are kept.
+The time before each distinct reading time of a series comes from day slices
+(``with_running_max``), so one busy series is spread over many tasks.  The typical
+interval is the series' median gap from a quantile sketch, which combines map-side,
+and gaps longer than ``factor`` times it are kept.
 """
 
 from __future__ import annotations
@@ -18,36 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timebuckets import MICROS_PER_HOUR, floor_micros, seconds_between
+from sensorlake.functions.timebuckets import MICROS_PER_DAY, MICROS_PER_HOUR, floor_micros, seconds_between
+from sensorlake.operators.runs import with_running_max
 from sensorlake.operators.sketches import QUANTILE_ACCURACY
-from sensorlake.operators.watermark import range_slices
 from sensorlake.schemas import READING_COLUMNS
 
 SERIES_KEY = ["device_id", "sensor_type"]
 
 
-def consecutive_gaps(readings: DataFrame, slices: int | None = None) -> DataFrame:
+def consecutive_gaps(readings: DataFrame, slice_micros: int = MICROS_PER_DAY) -> DataFrame:
     """One row per pair of consecutive distinct times of a series: start, end, seconds."""
-    times = readings.select(*SERIES_KEY, "time").where(F.col("time").isNotNull())
-    sliced = range_slices(times, [*SERIES_KEY, "time"], slices, distinct=True)
-    local_prev = F.lag("time").over(Window.partitionBy("_slice", *SERIES_KEY).orderBy("time"))
-    per_slice = sliced.groupBy("_slice", *SERIES_KEY).agg(F.max("time").alias("_last"))
-    # At most one row per slice a series spans, so this window stays small per series.
-    earlier = Window.partitionBy(*SERIES_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_slice.select("_slice", *SERIES_KEY, F.max("_last").over(earlier).alias("_carried"))
-    paired = sliced.withColumn("_prev", local_prev).join(carried, ["_slice", *SERIES_KEY], "left")
-    start = F.coalesce(F.col("_prev"), F.col("_carried"))
-    return paired.where(start.isNotNull()).select(
-        *SERIES_KEY,
-        start.alias("gap_start"),
-        F.col("time").alias("gap_end"),
-        seconds_between("time", start).alias("gap_seconds"),
+    times = readings.select(*SERIES_KEY, "time").where(F.col("time").isNotNull()).distinct()
+    paired = with_running_max(times, SERIES_KEY, ["time"], "gap_start", F.col("time"), before=True, slice_micros=slice_micros)
+    return paired.where("gap_start IS NOT NULL").select(
+        *SERIES_KEY, "gap_start", F.col("time").alias("gap_end"), seconds_between("time", "gap_start").alias("gap_seconds")
     )
 
 
-def long_gaps(readings: DataFrame, factor: float = 5.0, slices: int | None = None) -> DataFrame:
+def long_gaps(readings: DataFrame, factor: float = 5.0) -> DataFrame:
     """Gaps longer than ``factor`` times the series' median gap."""
-    gaps = consecutive_gaps(readings, slices)
+    gaps = consecutive_gaps(readings)
     medians = gaps.groupBy(*SERIES_KEY).agg(
         F.percentile_approx("gap_seconds", 0.5, QUANTILE_ACCURACY).alias("median_interval_s")
     )

@@ -91,14 +91,21 @@ def test_export_fails_on_mismatch(spark, small_dir, monkeypatch):
         storage.export_readings(spark, readings(spark, small_dir), work_path(spark, "lake-bad"))
 
 
-def test_chunk_expiry_only_touches_own_folders(spark, small_dir):
-    table = ChunkedTable(spark, work_path(spark, "chunks"), READING_SCHEMA)
-    table.write(readings(spark, small_dir).select(*READING_COLUMNS))
-    before = table.chunk_starts()
-    dropped = table.expire("2025-06-01T00:00:00", 90)
-    after = table.chunk_starts()
-    assert dropped and set(after) == set(before) - set(dropped)
-    assert all(str(d) < "2025-03-03" for d in dropped)
+def test_expiry_holds_for_every_reader(spark, small_dir):
+    stored = readings(spark, small_dir).select(*READING_COLUMNS)
+    path = work_path(spark, "chunks")
+    first = ChunkedTable(spark, path, READING_SCHEMA).write(stored)
+    second = ChunkedTable(spark, path, READING_SCHEMA)  # as a later run opens the table
+    before = second.chunk_starts()
+    dropped = second.expire("2025-06-01T00:00:00", 90)
+    assert dropped and all(str(d) < "2025-03-03" for d in dropped)
+    assert set(before) - set(dropped) == set(first.chunk_starts()) == set(second.chunk_starts())
+    kept = spark_frame(plans.retention.retain_chunks(stored, "2025-06-01T00:00:00"))
+    for table in (first, second, ChunkedTable(spark, path, READING_SCHEMA)):
+        assert_same_rows(spark_frame(table.read().select(*READING_COLUMNS)), kept)
+        assert table.expire("2025-06-01T00:00:00", 90) == []
+        assert table.read_range("2025-02-01T00:00:00", dropped[-1].isoformat()).count() == 0
+    assert len(first.write(stored).chunk_starts()) == len(before)  # a new table starts without a mark
 
 
 def test_retention_hand_case(spark):

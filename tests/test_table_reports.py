@@ -84,8 +84,8 @@ def test_gaps_independent_of_slicing(spark, small_dir, slices):
     from oracle import assert_same_rows
     from sensorlake.operators.gaps import consecutive_gaps
 
-    base = spark_frame(consecutive_gaps(readings(spark, small_dir), slices=1))
-    assert_same_rows(spark_frame(consecutive_gaps(readings(spark, small_dir), slices=slices)), base)
+    base = spark_frame(consecutive_gaps(readings(spark, small_dir), 10**16))
+    assert_same_rows(spark_frame(consecutive_gaps(readings(spark, small_dir), 10**13 // slices)), base)
 
 
 def test_seasonality_matches_sql(spark, tables_dir):
