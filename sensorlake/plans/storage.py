@@ -119,32 +119,35 @@ GROUP BY sensor_type
 """
 
 
-def _chunked_copy(spark: SparkSession, tables_dir: str) -> ChunkedTable:
+def _chunked(spark: SparkSession, tables_dir: str, stored: str | None = None) -> ChunkedTable:
+    """The chunked readings table at ``stored``, or a new one made from the raw table."""
+    if stored:
+        return ChunkedTable(spark, stored, READING_SCHEMA)
     table = ChunkedTable(spark, work_path(spark, "chunked_readings"), READING_SCHEMA)
     return table.write(readings(spark, tables_dir).select(*READING_COLUMNS))
 
 
 def time_partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw table in 7-day chunks and return it as stored, with chunk_start."""
-    return _chunked_copy(spark, tables_dir).read()
+    return _chunked(spark, tables_dir).read()
 
 
-def time_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+def time_range_read(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Rows of [2025-04-01, 2025-04-15) read from the chunked table, overlapping chunks only."""
-    table = _chunked_copy(spark, tables_dir)
+    table = _chunked(spark, tables_dir, stored)
     return table.read_range(*RANGE).select(*READING_COLUMNS)
 
 
-def device_range_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_range_stats(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Per-sensor statistics of device 7 over [2025-03-01, 2025-05-01), from overlapping chunks only."""
     device, start, end = DEVICE_RANGE
-    table = _chunked_copy(spark, tables_dir)
+    table = _chunked(spark, tables_dir, stored)
     return series.range_stats(table.read_range(start, end), device, start, end)
 
 
-def retention_chunk_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_chunk_mode(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Expire raw readings a whole 7-day chunk at a time (90 days before 2025-06-01)."""
-    table = _chunked_copy(spark, tables_dir)
+    table = _chunked(spark, tables_dir, stored)
     dropped = table.expire(AS_OF, 90)
     log.info("expired %d chunks", len(dropped))
     return table.read().select(*READING_COLUMNS)
@@ -197,14 +200,15 @@ def export_readings(
 
 
 def nightly_lake_export(spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Nightly job: check paths, scan the raw table in time slices, overwrite the
-    lake copy partitioned by date, verify counts and checksums per date."""
+    """Nightly job: check paths, overwrite the lake copy partitioned by date, verify counts and checksums per date.
+
+    Files are scanned in parallel as they are; ``submit.py export`` reads a database in time slices.
+    """
     source_path = table_path(tables_dir, "sensor_readings")
     target = target or work_path(spark, "lake_readings")
     if not path_reachable(spark, source_path) or not path_reachable(spark, target, must_exist=False):
         raise ExportVerificationError(f"source {source_path} or lake location {target} is not reachable")
-    source = time_sliced(readings(spark, tables_dir).select(*READING_COLUMNS), *SCAN_BOUNDS, slices=8)
-    return export_readings(spark, source, target, fmt=fmt)
+    return export_readings(spark, readings(spark, tables_dir), target, fmt=fmt)
 
 
 def aggregates_lake_export(spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -1,32 +1,19 @@
-"""Writers for a relational time-series store reached over JDBC.
+"""Tables of a relational time-series store reached over JDBC.
 
-``append_jdbc`` inserts rows in JDBC batches (200 rows by default), retrying
-a failed write.  ``upsert_jdbc`` makes a micro-batch insert-or-update on a
-key: the rows are written in parallel to a staging table, then one
-``INSERT ... ON CONFLICT (key) DO UPDATE`` statement (PostgreSQL syntax)
-merges staging into the target inside the database, so the rows never pass
-through the Spark driver.  Replaying the same batch leaves the target
-unchanged.  No database is available in this repository's tests, so these
-writers are not exercised by them.
+A batch of rows is written in parallel to a staging table of its own; then one ``INSERT ...
+ON CONFLICT (key)`` statement (PostgreSQL syntax) merges it into the target inside the
+database, so the rows never pass through Spark's driver.  A failed write leaves rows in staging
+only, and a repeated batch leaves the target unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from sensorlake.sinks.raw import with_retries
+import uuid
+from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
 
-def append_jdbc(
-    df: DataFrame,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-    batch_size: int = 200,
-    retries: int = 5,
-) -> None:
-    props = {"batchsize": str(batch_size), **(properties or {})}
-    with_retries(lambda: df.write.jdbc(url, table, mode="append", properties=props), retries)
+from sensorlake.sinks.raw import with_retries
 
 
 def _quote(name: str) -> str:
@@ -41,33 +28,37 @@ def upsert_statement(target: str, staging: str, columns: list[str], key: list[st
     return f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {staging} ON CONFLICT ({conflict}) {action}"
 
 
-def upsert_jdbc(
-    df: DataFrame,
-    url: str,
-    table: str,
-    key: list[str],
-    properties: dict[str, str] | None = None,
-    staging_table: str | None = None,
-    retries: int = 5,
-) -> None:
-    """Insert-or-update ``df`` into ``table`` on ``key`` through a staging table."""
-    staging = staging_table or f"{table}_staging"
-    props = dict(properties or {})
-    rows = df.dropDuplicates(key)
-    with_retries(lambda: rows.write.jdbc(url, staging, mode="overwrite", properties=props), retries)
-    statement = upsert_statement(table, staging, rows.columns, key)
-    jvm = df.sparkSession.sparkContext._jvm
-    java_props = jvm.java.util.Properties()
-    for k, v in props.items():
-        java_props.setProperty(k, v)
+@dataclass
+class JdbcTable:
+    """A table with a primary key.  ``properties`` hold the user, password and driver."""
+
+    url: str
+    table: str
+    key: list[str]
+    properties: dict[str, str] = field(default_factory=dict)
+    batch_size: int = 200
+    retries: int = 5
 
-    def merge():
-        conn = jvm.java.sql.DriverManager.getConnection(url, java_props)
+    def upsert(self, updates: DataFrame, writer: str = "") -> None:
+        """Insert or update rows that hold each key once; a column ``batch_id`` is not stored.
+
+        Every row is complete, so a repeated batch of any ``writer`` changes nothing.
+        """
+        rows, staging = updates.drop("batch_id"), f"{self.table}_{uuid.uuid4().hex[:12]}"
+        properties = {"batchsize": str(self.batch_size), **self.properties}
+        with_retries(lambda: rows.write.jdbc(self.url, staging, mode="overwrite", properties=properties), self.retries)
         try:
-            stmt = conn.createStatement()
-            stmt.executeUpdate(statement)
-            stmt.close()
+            with_retries(lambda: self._execute(rows.sparkSession, upsert_statement(self.table, staging, rows.columns, self.key)), self.retries)
         finally:
-            conn.close()
+            self._execute(rows.sparkSession, f"DROP TABLE {staging}")
 
-    with_retries(merge, retries)
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        jvm = spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()

@@ -39,6 +39,7 @@ from sensorlake.operators.messages import DECODED_COLUMNS, with_decoded
 from sensorlake.operators.watermark import arrival_watermark, lateness_seconds, window_pairs
 from sensorlake.schemas import AGGREGATE_COLUMNS, SERIES
 from sensorlake.sinks.console import print_rows
+from sensorlake.sinks.jdbc import JdbcTable
 from sensorlake.sinks.keyed import AppendTable
 from sensorlake.sinks.raw import RawReadingsTable, batch_folders, remove_folder, with_retries
 from sensorlake.sources.tables import spread
@@ -86,7 +87,10 @@ LATE_COLUMNS = LATE_SCHEMA.names
 
 
 class EventTimeIngest:
-    """The job's tables under ``base_path``, which belongs to one streaming checkpoint."""
+    """The job's tables under ``base_path``, which belongs to one streaming checkpoint.
+
+    Closed windows also go to ``database``, if one is given.
+    """
 
     def __init__(
         self,
@@ -99,6 +103,7 @@ class EventTimeIngest:
         console: bool = True,
         raw_table: RawReadingsTable | None = None,
         retries: int = 5,
+        database: JdbcTable | None = None,
     ):
         self.spark = spark
         self.base = base_path.rstrip("/")
@@ -107,6 +112,7 @@ class EventTimeIngest:
         self.label = label
         self.delay = delay_seconds
         self.console = console
+        self.database = database
         self.retries = retries
         self.raw = raw_table or RawReadingsTable(spark, f"{self.base}/raw_readings", retries)
         self.aggregates = AppendTable(spark, f"{self.base}/aggregates")
@@ -215,6 +221,8 @@ class EventTimeIngest:
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         # One row per window and series, from the merged state.
         self.aggregates.write_batch(self._stats(closed), batch_id, distinct=False)
+        if self.database:
+            self.database.upsert(self._stats(closed))
         if self.console:
             print_rows(self._stats(closed))
 
