@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
-from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, least_common, shared_tokens, short_name, token_sets
+from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, least_common, name_and_pack, short_name, token_sets
 from sensorlake.llm.words import NOT_SPACE, as_list, in_slices, mix, runs, split_words
 from sensorlake.session import table_path, work_path
 
@@ -38,16 +38,11 @@ def shingle_sets(part: pa.RecordBatch) -> TokenSets:
     return token_sets(shingles, row, part.num_rows)
 
 
-def _name_sets(documents: DataFrame) -> DataFrame:
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_slices(batch, "text"):
-                sets = shingle_sets(part)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sets.size, pa.int64()), pa.array(sets.name)], ["doc_id", "n_shingles", "name"]
-                )
-
-    return documents.mapInArrow(name, "doc_id long, n_shingles long, name long")
+def _named(part: pa.RecordBatch) -> tuple[TokenSets, pa.RecordBatch]:
+    """The set of each text, and its document, size and name."""
+    sets = shingle_sets(part)
+    rows = pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.size, pa.int64()), pa.array(sets.name)], ["doc_id", "n_shingles", "name"])
+    return sets, rows
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,12 +147,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    path = work_path(spark, "shingle-sets")
-    _name_sets(documents).write.parquet(path)
-    named = spark.read.parquet(path)
+    named, possible = name_and_pack(documents, _named, ["doc_id", "n_shingles", "name"])
     first = named.where("n_shingles > 0 and doc_id is not null").groupBy("name", "n_shingles").agg(F.min("doc_id").alias("document"))
 
-    possible = shared_tokens(documents.where("doc_id is not null"), shingle_sets)
     path = work_path(spark, "possible-sets")
     first.join(possible, short_name(F.col("name"), F.col("n_shingles")) == F.col("short")).select("document").write.parquet(path)
     possible = if_small(spark.read.parquet(path))

@@ -17,16 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, shared_tokens, short_name, token_sets
+from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, name_and_pack, short_name, token_sets
 from sensorlake.llm.words import NOT_SPACE, Words, as_list, in_slices, runs, split_words, text_bytes
 from sensorlake.session import table_path, work_path
 
 
-def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None, least: int = 1) -> tuple[TokenSets, np.ndarray, np.ndarray]:
-    """Shingle sets of all lines of ``least`` words or more, with the row and number of each line.
+def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None) -> tuple[TokenSets, np.ndarray, np.ndarray]:
+    """Shingle sets of all lines that have words, with the row and number of each line.
 
     ``wanted`` may hold the numbers of the lines to take from each row.
     """
@@ -39,10 +39,10 @@ def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None, least: int = 1)
     size = np.diff(np.append(np.flatnonzero(new), len(place)))
     row = words.row[new]
     number = place[new] - np.searchsorted(breaks, offsets)[row]
-    enough = size >= least
+    enough = np.ones(len(size), bool)
     if wanted is not None:
         asked = [set(x) for x in wanted.to_pylist()]
-        enough &= np.array([n in asked[r] for r, n in zip(row.tolist(), number.tolist(), strict=True)], bool)
+        enough = np.array([n in asked[r] for r, n in zip(row.tolist(), number.tolist(), strict=True)], bool)
     kept = np.repeat(enough, size)
     line = np.repeat(np.arange(enough.sum()), size[enough])
     row, number = row[enough], number[enough]
@@ -51,22 +51,11 @@ def _lines(part: pa.RecordBatch, wanted: pa.Array | None = None, least: int = 1)
     return token_sets(shingles, owner, len(row)), row, number
 
 
-def line_sets(part: pa.RecordBatch) -> TokenSets:
-    """Sets of the lines that can be similar to one with another set: those of several shingles."""
-    return _lines(part, least=SHINGLE_WORDS + 1)[0]
-
-
-def _name_lines(documents: DataFrame) -> DataFrame:
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_slices(batch, "text"):
-                sets, row, number = _lines(part)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int64()), pa.array(sets.size, pa.int64()), pa.array(sets.name)],
-                    ["doc_id", "line", "size", "name"],
-                )
-
-    return documents.mapInArrow(name, "doc_id long, line long, size long, name long")
+def _named(part: pa.RecordBatch) -> tuple[TokenSets, pa.RecordBatch]:
+    """The sets of all lines, and the document, number, size and name of each."""
+    sets, row, number = _lines(part)
+    columns = [part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int64()), pa.array(sets.size, pa.int64()), pa.array(sets.name)]
+    return sets, pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "name"])
 
 
 def _whole_sets(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -139,14 +128,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    path = work_path(spark, "lines")
-    _name_lines(documents).write.parquet(path)
-    lines = spark.read.parquet(path)
+    lines, possible = name_and_pack(documents, _named, ["doc_id", "line", "size", "name"])
     path = work_path(spark, "first-lines")
     lines.groupBy("name", "size").agg(F.min(F.struct("doc_id", "line")).alias("first")).write.parquet(path)
     first = spark.read.parquet(path)
 
-    possible = first.join(shared_tokens(documents, line_sets), short_name(F.col("name"), F.col("size")) == F.col("short"))
+    possible = first.join(possible, short_name(F.col("name"), F.col("size")) == F.col("short"))
     path = work_path(spark, "line-sets")
     _whole_sets(documents, possible.select("first.doc_id", "first.line")).write.parquet(path)
     matches = _later_matches(spark.read.parquet(path)).select(F.col("at").alias("first"), F.lit(True).alias("matched"))
@@ -164,25 +151,18 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     path = work_path(spark, "repeated-lines")
-    removed = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
-    removed.select(F.col("doc_id").alias("cut_id"), F.struct("removed").alias("cut")).write.parquet(path)
-    removed = if_small(spark.read.parquet(path))
-    columns = [c for c in documents.columns if c != "n_removed"]
-    rows = documents.select(F.struct(*columns).alias("document"), F.col("doc_id").alias("row_id"), F.col("text").cast("string").alias("text"))
-    rows = rows.join(removed, F.col("row_id") == F.col("cut_id"), "left")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts = [], []
-            for text, lines in zip(batch.column("text").to_pylist(), batch.column("cut").to_pylist(), strict=True):
-                gone = set(lines["removed"]) if lines else ()
-                counts.append(len(gone))
-                texts.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone else text)
-            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["document", "text", "n_removed"])
-
-    schema = f"document {rows.schema['document'].dataType.simpleString()}, text string, n_removed long"
-    kept = rows.select("document", "text", "cut").mapInArrow(cut, schema)
-    return kept.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns), "n_removed")
+    removed = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set(F.col("line").cast("int")).alias("_removed"))
+    removed.withColumnRenamed("doc_id", "_cut").write.parquet(path)
+    rows = documents.drop("n_removed").join(if_small(spark.read.parquet(path)), F.col("doc_id") == F.col("_cut"), "left")
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # The list of one list gives the split text a name, so that it is split once.
+    cut = F.transform(F.array(F.split(F.col("text").cast("string"), "\n")), without_removed)[0]
+    rows = rows.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text").cast("string")).otherwise(cut))
+    return rows.withColumn("n_removed", F.coalesce(F.array_size("_removed"), F.lit(0)).cast("long")).drop("_cut", "_removed")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

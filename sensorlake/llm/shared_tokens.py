@@ -21,12 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.words import in_slices, mix
+from sensorlake.session import work_path
 
 SHINGLE_WORDS = 5
 #: The low bits of a set's short name hold its size, so far as they can.
 SIZE_BITS = 20
-#: Rows of a side that is broadcast instead of shuffling whole texts; larger ones are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Stored size of a table that is broadcast instead of shuffling whole texts; larger ones are joined by shuffle.
+BROADCAST_BYTES = 16 << 20
+#: Bytes of packed tokens that one task is meant to compare.
+PART_BYTES = 64 << 20
+#: Sizes from here on mean that the planner doesn't know the size of a table.
+UNKNOWN_BYTES = 1 << 60
+#: A set of fewer tokens is similar to none but equal ones.
+LEAST_SIZE = 4
 #: Tokens that a task compares at a time.
 TASK_TOKENS = 3_000_000
 
@@ -89,9 +96,14 @@ def short_name(name: Column, size: Column) -> Column:
     return F.shiftleft(F.shiftright(name, SIZE_BITS), SIZE_BITS).bitwiseOR(F.least(size, F.lit((1 << SIZE_BITS) - 1)))
 
 
-def if_small(frame: DataFrame) -> DataFrame:
-    """A written table, marked to be broadcast if it has few rows."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+def if_small(table: DataFrame) -> DataFrame:
+    """A written table, marked to be broadcast if its files are small."""
+    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table.hint("shuffle_merge")
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """Size of the files that a table is read from, as Spark's planner sees it; very large if it can't tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _packed(group: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -102,17 +114,37 @@ def _packed(group: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *(pa.array(d, pa.binary()) for d in data)], ["part", "tokens", "names"])
 
 
-def shared_tokens(texts: DataFrame, sets_of: Callable[[pa.RecordBatch], TokenSets]) -> DataFrame:
-    """Short names of the sets that may have a similar one: ``short``.
+class FirstTokens:
+    """Packs the first tokens of a task's sets, a bounded number at a time.
 
-    ``texts`` has a column ``text``; ``sets_of`` makes the sets of some of its rows.  Equal sets
-    count as one.
+    Packed rows have a ``part``, ``tokens`` and ``names``.  What only one of the sets compared
+    holds, and one entry for what several hold, goes to its part to be compared with other
+    tasks' tokens.  The sets that share a token here are known already; their tokens come as
+    rows without a part.
     """
-    parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def compare(held: list[TokenSets]) -> Iterator[pa.RecordBatch]:
-        token = np.concatenate([s.token for s in held])
-        short = np.concatenate([(s.name >> SIZE_BITS << SIZE_BITS | np.minimum(s.size, (1 << SIZE_BITS) - 1))[s.owner] for s in held])
+    def __init__(self, parts: int):
+        self.parts = parts
+        self.held: list[TokenSets] = []
+        self.count = 0
+
+    def add(self, sets: TokenSets) -> Iterator[pa.RecordBatch]:
+        """Take more sets; gives packed rows whenever enough have come together."""
+        rank = np.arange(len(sets.token)) - np.repeat(np.cumsum(sets.size) - sets.size, sets.size)
+        first = (rank < kept_tokens(sets.size)[sets.owner]) & (sets.size >= LEAST_SIZE)[sets.owner]
+        if first.any():
+            self.held.append(sets._replace(token=sets.token[first], owner=sets.owner[first]))
+            self.count += first.sum()
+        if self.count > TASK_TOKENS:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        """Packed rows of the sets taken since the last ones."""
+        if not self.held:
+            return
+        token = np.concatenate([s.token for s in self.held])
+        short = np.concatenate([(s.name >> SIZE_BITS << SIZE_BITS | np.minimum(s.size, (1 << SIZE_BITS) - 1))[s.owner] for s in self.held])
+        self.held, self.count = [], 0
         order = np.lexsort((short, token))
         token, short = token[order], short[order]
         new = np.r_[True, (token[1:] != token[:-1]) | (short[1:] != short[:-1])]
@@ -120,46 +152,48 @@ def shared_tokens(texts: DataFrame, sets_of: Callable[[pa.RecordBatch], TokenSet
         leads = np.r_[True, token[1:] != token[:-1]]
         count = np.diff(np.append(np.flatnonzero(leads), len(token)))
         several = np.repeat(count > 1, count)
-        # Within a part, 32 bits tell tokens apart well enough.
-        part, token = (token % np.uint64(parts)).astype(np.int64), (token // np.uint64(parts)).astype(np.uint32)
         sent = ~several | leads
-        # The name 0 stands for "several sets of this task"; those sets are passed on as they are.
-        yield _packed(part[sent], [token[sent], np.where(several, 0, short)[sent]])
+        # Within a part, 32 bits tell tokens apart well enough.
+        part, packed = (token % np.uint64(self.parts)).astype(np.int64), (token // np.uint64(self.parts)).astype(np.uint32)
+        # The name 0 stands for "several sets of this task".
+        yield _packed(part[sent], [packed[sent], np.where(several, 0, short)[sent]])
         if several.any():
-            yield _packed(-1 - part[several], [token[several], short[several]])
+            whole = packed[several].astype(np.int64) * self.parts + part[several]
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, pa.int64()), pa.array([whole.tobytes()], pa.binary()), pa.array([short[several].tobytes()], pa.binary())], ["part", "tokens", "names"]
+            )
 
-    def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for part in in_slices(batch, "text"):
-                sets = sets_of(part)
-                rank = np.arange(len(sets.token)) - np.repeat(np.cumsum(sets.size) - sets.size, sets.size)
-                first = rank < kept_tokens(sets.size)[sets.owner]
-                if first.any():
-                    held.append(sets._replace(token=sets.token[first], owner=sets.owner[first]))
-                    count += first.sum()
-                if count > TASK_TOKENS:
-                    yield from compare(held)
-                    held, count = [], 0
-        if held:
-            yield from compare(held)
+
+def token_parts(texts: DataFrame) -> int:
+    """Into how many parts to deal tokens of a table of texts, so that a part stays small however many texts there are."""
+    size, least = stored_bytes(texts), 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, size // PART_BYTES) if size < UNKNOWN_BYTES else least
+
+
+def shared_tokens(packed: DataFrame, parts: int) -> DataFrame:
+    """Short names (``short``) of the sets that may have a similar one, from the rows of all ``FirstTokens``.
+
+    Equal sets count as one.
+    """
 
     def keep_shared(part: pa.Table) -> pa.Table:
         number = part.column("part")[0].as_py()
         token, short = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("tokens", np.uint32), ("names", np.int64)))
-        if number >= 0:
-            order = np.argsort(token, kind="stable")
-            token, short = token[order], short[order]
-            first = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-            shared = (np.minimum.reduceat(short, first) != np.maximum.reduceat(short, first)) | np.logical_or.reduceat(short == 0, first)
-            kept = np.repeat(shared, np.diff(np.append(first, len(token)))) & (short != 0)
-            token, short = token[kept], short[kept]
-        whole = token.astype(np.int64) * parts + (number if number >= 0 else -1 - number)
-        return pa.table({"short": short, "token": whole})
-
-    texts = texts.select(F.col("text").cast("string").alias("text"))
-    packed = texts.mapInArrow(first_tokens, "part long, tokens binary, names binary")
-    shared = packed.groupBy("part").applyInArrow(keep_shared, "short long, token long").distinct()
+        order = np.argsort(token, kind="stable")
+        token, short = token[order], short[order]
+        first = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
+        shared = (np.minimum.reduceat(short, first) != np.maximum.reduceat(short, first)) | np.logical_or.reduceat(short == 0, first)
+        kept = np.repeat(shared, np.diff(np.append(first, len(token)))) & (short != 0)
+        return pa.table({"short": short[kept], "token": token[kept].astype(np.int64) * parts + number})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, names in zip(batch.column("tokens"), batch.column("names"), strict=True):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in (names, tokens)], ["short", "token"])
+
+    schema = "short long, token long"
+    across = packed.where("part IS NOT NULL").groupBy("part").applyInArrow(keep_shared, schema)
+    shared = across.union(packed.where("part IS NULL").select("tokens", "names").mapInArrow(unpack, schema)).distinct()
     possible = _with_enough(shared)
     # Their tokens may have been shared with sets that are gone by now.
     tokens = possible.select("short", F.explode("tokens").alias("token"))
@@ -167,6 +201,34 @@ def shared_tokens(texts: DataFrame, sets_of: Callable[[pa.RecordBatch], TokenSet
     return _with_enough(tokens.join(again, "token")).select("short")
 
 
+def name_and_pack(texts: DataFrame, named: Callable[[pa.RecordBatch], tuple[TokenSets, pa.RecordBatch]], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Read ``texts`` once: a written table of what ``named`` tells of each set, and the sets' ``shared_tokens``.
+
+    ``named`` makes the sets of some rows, and a row about each set with whole numbers in ``columns``.
+    """
+    parts = token_parts(texts)
+    kinds = {**dict.fromkeys(columns, pa.int64()), "part": pa.int64(), "tokens": pa.binary(), "names": pa.binary()}
+
+    def filled(rows: pa.RecordBatch) -> pa.RecordBatch:
+        held = rows.schema.names
+        return pa.RecordBatch.from_arrays([rows.column(n) if n in held else pa.nulls(rows.num_rows, kind) for n, kind in kinds.items()], list(kinds))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = FirstTokens(parts)
+        for batch in batches:
+            for part in in_slices(batch, "text"):
+                sets, rows = named(part)
+                yield filled(rows)
+                yield from map(filled, first.add(sets))
+        yield from map(filled, first.rest())
+
+    path = work_path(texts.sparkSession, "token-sets")
+    schema = ", ".join(f"{n} {'binary' if kind == pa.binary() else 'long'}" for n, kind in kinds.items())
+    texts.mapInArrow(read, schema).write.parquet(path)
+    written = texts.sparkSession.read.parquet(path)
+    return written.where("tokens IS NULL").select(*columns), shared_tokens(written.where("tokens IS NOT NULL").select("part", "tokens", "names"), parts)
+
+
 def _with_enough(tokens: DataFrame) -> DataFrame:
     """``short, tokens`` of the sets that have as many tokens as a similar set shares."""
     size = F.col("short").bitwiseAND((1 << SIZE_BITS) - 1)

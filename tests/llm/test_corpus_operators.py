@@ -21,6 +21,7 @@ from sensorlake.llm import (
     packing,
     page_text,
     pseudonyms,
+    shared_tokens,
     toxicity,
     vector_search,
 )
@@ -59,7 +60,13 @@ def _similar(a: set, b: set) -> bool:
     return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
 
 
-def test_near_duplicates(documents):
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_side(request, monkeypatch):
+    """Both ways in which small and large tables are joined to texts."""
+    monkeypatch.setattr(shared_tokens, "BROADCAST_BYTES", 1 << 30 if request.param == "broadcast" else -1)
+
+
+def test_near_duplicates(documents, join_side):
     sets = [_shingles(t) for t in _texts()]
     group = list(range(len(sets)))
     for _ in sets:
@@ -68,7 +75,7 @@ def test_near_duplicates(documents):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(sets))}
 
 
-def test_repeated_lines(documents):
+def test_repeated_lines(documents, join_side):
     earlier, kept = [], {}
     for i, text in enumerate(_texts()):
         lines = []
