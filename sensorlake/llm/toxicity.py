@@ -2,7 +2,8 @@
 
 Two words are alike if they share many letter triples in the same order, also with other
 characters in between; wider triples count less.  An insult with gaps or inserted characters
-so stays close to the plain one.  The machine is trained on words of labelled sentences,
+so stays close to the plain one.  White space may be such a gap: runs of single letters, and
+pairs of short neighbours that are no ordinary words, are also taken as one word each.  The machine is trained on words of labelled sentences,
 each sentence standing by its worst word, and uses the Nyström method: a word is described
 by its likeness to landmark words.  Because likeness is an inner product over triples, the
 trained machine folds into one weight for each triple, and scoring a text needs no landmarks.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import NOT_SPACE, in_slices, split_texts, split_words, text_bytes
+from sensorlake.llm.words import NOT_SPACE, Words, in_slices, mix, split_texts, split_words, text_bytes
 from sensorlake.session import table_path
 
 #: Documents of each label that the machine learns from at most.
@@ -37,14 +38,52 @@ LETTERS[128:192] = 27 + np.arange(64) % 37
 TRIPLES = 64**3
 
 
+#: Most bytes of each of two neighbouring words that may be one word torn in two.
+TORN = 6
+
+
 class Machine(NamedTuple):
-    """Weight of each triple, and the logistic curve that turns a text's worst word into a score."""
+    """Weight of each triple, codes of ordinary words, and the logistic curve that turns a text's worst word into a score."""
 
     weight: np.ndarray
+    ordinary: np.ndarray
     slope: float
     middle: float
 
 
+def with_joined(words: Words, ordinary: np.ndarray) -> Words:
+    """The words, and behind them every run of single letters and pair of short neighbours as a word of its own.
+
+    ``ordinary`` holds the codes of words that stand for themselves and are not paired.
+
+    A joined word reaches from the begin of its first to the end of its last word; the white
+    space in between is no letter and so is skipped like any other gap.
+    """
+    code, row, begin, end, per_row = words
+    size = end - begin
+    near = row[1:] == row[:-1]
+    piece = (size <= TORN) & ~np.isin(code, ordinary)
+    pairs = np.flatnonzero(near & piece[1:] & piece[:-1])
+    single = size == 1
+    follows = np.r_[False, single[1:] & single[:-1] & near] if len(code) else single
+    first = np.flatnonzero(single & ~follows)
+    last = np.flatnonzero(single & ~np.r_[follows[1:], False]) if len(code) else first
+    long = last - first >= 2
+    first, last = first[long], last[long]
+    spelled = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(mix(code + np.arange(len(code), dtype=np.uint64)), out=spelled[1:])
+    codes = [code, mix(code[pairs] * np.uint64(3) + code[pairs + 1]), mix(spelled[last + 1] - spelled[first])]
+    start, stop = np.r_[pairs, first], np.r_[pairs + 1, last]
+    return Words(np.concatenate(codes), np.r_[row, row[start]], np.r_[begin, begin[start]], np.r_[end, end[stop]], per_row)
+
+
+def _ordinary_words(words: Words, clean: np.ndarray) -> np.ndarray:
+    """Codes of the words that one in 200 clean texts holds."""
+    held = np.unique(np.stack([words.code, words.row.astype(np.uint64)], axis=1)[clean[words.row]], axis=0)[:, 0]
+    code, texts = np.unique(held, return_counts=True)
+    return code[200 * texts >= clean.sum()]
+
+
 def _triples(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each way to leave gaps: word and code of every triple of letters, and the triples' weight."""
     size = end - begin
@@ -101,10 +140,13 @@ def _laid_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(words), np.uint8), end - size, end
 
 
-def _separate(features: np.ndarray, sign: np.ndarray, cost: float = 1.0) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss, by Newton steps."""
+def _separate(features: np.ndarray, sign: np.ndarray, texts: np.ndarray, cost: float = 30.0) -> np.ndarray:
+    """Weights of a linear support vector machine with squared hinge loss, by Newton steps.
+
+    An example counts as often as there are ``texts`` that it marks, and both signs count alike.
+    """
     weights = np.zeros(features.shape[1])
-    share = np.where(sign > 0, 1 / max((sign > 0).sum(), 1), 1 / max((sign < 0).sum(), 1)) * cost * len(sign) / 2
+    share = texts / np.where(sign > 0, texts[sign > 0].sum(), texts[sign < 0].sum()) * cost * len(sign) / 2
     for _ in range(30):
         wrong = sign * (features @ weights) < 1
         inside, scale = features[wrong], share[wrong]
@@ -132,7 +174,9 @@ def train(texts: list[str], toxic: np.ndarray) -> Machine | None:
     # Copies of a text would make all of its words look typical of its label.
     labelled = dict(zip(texts, toxic.astype(bool), strict=True))
     texts, toxic = list(labelled), np.array(list(labelled.values()), bool)
-    words = split_texts(texts, NOT_SPACE)
+    plain = split_texts(texts, NOT_SPACE)
+    ordinary = _ordinary_words(plain, ~toxic)
+    words = with_joined(plain, ordinary)
     if toxic.all() or not toxic.any() or not len(words.code):
         return None
     data, _ = text_bytes(pa.array(texts, pa.string()))
@@ -143,8 +187,8 @@ def train(texts: list[str], toxic: np.ndarray) -> Machine | None:
         return [data[begin[i] : end[i]].tobytes() for i in chosen]
 
     # A sentence ends with the word that carries its mark; it has the label of its text.
-    closing = np.isin(data[words.end - 1], np.frombuffer(b".!?", np.uint8)) | (np.diff(words.row, append=-1) != 0)
-    sentence = np.cumsum(closing) - closing
+    closing = np.isin(data[plain.end - 1], np.frombuffer(b".!?", np.uint8)) | (np.diff(plain.row, append=-1) != 0)
+    sentence = (np.cumsum(closing) - closing)[np.searchsorted(plain.begin, words.begin)]
     pairs = np.unique(np.stack([which, words.row], axis=1), axis=0)
     in_toxic = np.bincount(pairs[toxic[pairs[:, 1]], 0], minlength=len(codes))
     in_clean = np.bincount(pairs[:, 0], minlength=len(codes)) - in_toxic
@@ -157,41 +201,47 @@ def train(texts: list[str], toxic: np.ndarray) -> Machine | None:
     kept = value > 1e-3
     whiten = vector[:, kept] / np.sqrt(value[kept])
     examples: dict[int, int] = {}
-    for _ in range(4):
+    for _ in range(10):
         worst = _worst(score[which], sentence, int(sentence.max()) + 1)
         row = words.row[worst]
         ranked = worst[np.lexsort((-score[which[worst]], row))]
         place = np.arange(len(ranked)) - np.searchsorted(words.row[ranked], words.row[ranked])
         # A toxic text need not be toxic throughout; the worst clean sentences are the hard cases.
-        for i in ranked[(place < 3) & ~toxic[words.row[ranked]]]:
+        for i in ranked[(place < 8) & ~toxic[words.row[ranked]]]:
             examples[int(which[i])] = -1
         toxic_words = which[ranked[(place < 4) & toxic[words.row[ranked]]]]
         chosen = {int(w): 1 for w in toxic_words if in_toxic[w] > 1 and in_clean[w] <= in_toxic[w] / 10} | {w: s for w, s in examples.items() if s < 0}
         if 1 not in chosen.values():
             return None
         index = np.fromiter(chosen, np.int64)
-        weights = _separate(_kernel(spelled(index), landmarks) @ whiten, np.array([chosen[i] for i in index]))
+        sign = np.array([chosen[i] for i in index])
+        weights = _separate(_kernel(spelled(index), landmarks) @ whiten, sign, np.where(sign > 0, in_toxic[index], 1))
         weight = _folded(landmarks, whiten @ weights)
         score = word_scores(weight, data, begin, end)
     top = np.full(len(texts), -1.0)
     np.maximum.at(top, words.row, score[which])
-    return _calibrated(weight, top, toxic)
+    return _calibrated(weight, ordinary, top, toxic)
+
 
+def _calibrated(weight: np.ndarray, ordinary: np.ndarray, top: np.ndarray, toxic: np.ndarray) -> Machine:
+    """The logistic curve whose middle parts the labelled texts with few errors, in the widest gap between their scores.
 
-def _calibrated(weight: np.ndarray, top: np.ndarray, toxic: np.ndarray) -> Machine:
-    """The logistic curve whose middle parts the labelled texts with the fewest errors."""
+    Up to one error in 200 texts more than the fewest is accepted for a wider gap.
+    """
     order = np.argsort(top)
-    errors = np.r_[0, np.cumsum(toxic[order])] + np.r_[np.cumsum(~toxic[order][::-1])[::-1], 0]
-    edges = np.r_[top[order[0]] - 1, (top[order[1:]] + top[order[:-1]]) / 2, top[order[-1]] + 1]
-    middle = float(edges[errors == errors.min()].mean())
-    return Machine(weight.astype(np.float64), 12.0, middle - np.log(TOXIC_FROM / (1 - TOXIC_FROM)) / 12.0)
+    errors = np.cumsum(toxic[order])[:-1] + np.cumsum(~toxic[order][::-1])[::-1][1:]
+    few = errors <= errors.min() + len(top) / 200
+    lower = top[order][:-1]
+    widest = np.argmax(np.where(few, np.diff(top[order]), -1))
+    middle = float(lower[widest] + top[order[widest + 1]]) / 2
+    return Machine(weight.astype(np.float64), ordinary, 12.0, middle - np.log(TOXIC_FROM / (1 - TOXIC_FROM)) / 12.0)
 
 
 def toxicity(documents: DataFrame, machine: Machine | None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``documents`` (``doc_id, text``).
 
     A text scores as its worst word.  Null and empty texts score as the mildest word; without
-    a machine every score is 0.
+    a machine every score is 0.  Rows are scored one by one, repeated ones alike.
     """
     sent = documents.sparkSession.sparkContext.broadcast(machine)
     key = documents.schema["doc_id"].dataType.simpleString()
@@ -202,7 +252,7 @@ def toxicity(documents: DataFrame, machine: Machine | None) -> DataFrame:
             for part in in_slices(batch, "text"):
                 scores = np.zeros(part.num_rows)
                 if machine:
-                    words = split_words(part.column("text"), NOT_SPACE)
+                    words = with_joined(split_words(part.column("text"), NOT_SPACE), machine.ordinary)
                     data, _ = text_bytes(part.column("text"))
                     _, first, which = np.unique(words.code, return_index=True, return_inverse=True)
                     top = np.full(part.num_rows, -1.0)

@@ -207,6 +207,25 @@ def test_vector_search(spark):
     assert {tuple(r) for r in vector_search.search(vectors.where("vec_id in (0, 10)"), vectors).collect()} == expected
 
 
+def test_vector_search_leaves_hopeless_vectors_out():
+    """A few long vectors win any search, so bounds from a few entries of each list exclude nearly all others."""
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(0, 50, (4000, 8)).astype(float)
+    vectors[:10] += 10_000
+    completed = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            completed.append(len(self))
+            return np.asarray(self) @ other
+
+    lists = vector_search.SortedLists(np.arange(4000), vectors)
+    lists.vectors = vectors.view(Counted)
+    monotone = np.arange(1, 9.0)
+    ids, scores = lists.search(-1, monotone, 5)
+    assert ids.tolist() == np.lexsort((np.arange(4000), -(vectors @ monotone)))[:5].tolist() and completed == [5]
+
+
 def test_page_text(spark):
     page = "<html><body><nav><a>Menu</a></nav><article><h1>A &amp; b</h1><p>One <b>two</b><p>three {}</article><div class='comments'>No</div></body></html>"
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(3)] + [(3, None, None), (4, "https://b.example", "<p>alone<script>x")]
@@ -231,6 +250,19 @@ def test_toxicity_tolerates_inserted_characters():
     assert toxicity.train(["a b"], np.array([0])) is None
 
 
+def test_toxicity_finds_an_insult_however_it_is_gapped(spark):
+    """The insults are made-up words, of which the labelled texts hold one each."""
+    insults = ["grobnik", "vaxtub", "pimzuck"]
+    texts = [f"{_prose(i, 40)} {insults[i % 3]} {_prose(i + 500, 20)}." for i in range(90)] + [f"{_prose(i, 60)}." for i in range(1000, 1200)]
+    machine = toxicity.train(texts, np.arange(290) < 90)
+    spelled = [s for w in insults for s in (w, w.upper(), ".".join(w), " ".join(w), f"{w[:3]} {w[3:]}")]
+    rows = [(i, f"{_prose(i + 2000, 30)} {s} {_prose(i + 3000, 30)}") for i, s in enumerate(spelled)]
+    rows += [(i, _prose(i + 4000, 60)) for i in range(100, 200)] + [(300, None), (301, "")]
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(spark.createDataFrame(rows, "doc_id long, text string"), machine).collect()}
+    assert all(scores[i] >= toxicity.TOXIC_FROM for i in range(len(spelled)))
+    assert sum(scores[i] >= toxicity.TOXIC_FROM for i in range(100, 200)) <= 2 and max(scores[300], scores[301]) < 0.1
+
+
 def test_importance_resampling_separates(spark):
     good, junk = [_prose(i % 7, 50) for i in range(60)], [f"win$$$ {i % 5} cash%%%" * 9 for i in range(20)]
     rows = spark.createDataFrame([*enumerate(good + junk), (99, None)], "doc_id long, text string")
