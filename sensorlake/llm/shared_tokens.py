@@ -35,7 +35,7 @@ UNKNOWN_BYTES = 1 << 60
 #: A set of fewer tokens is similar to none but equal ones.
 LEAST_SIZE = 4
 #: Tokens that a task compares at a time.
-TASK_TOKENS = 3_000_000
+TASK_TOKENS = 1_000_000
 
 
 class TokenSets(NamedTuple):
@@ -125,7 +125,7 @@ class FirstTokens:
 
     def __init__(self, parts: int):
         self.parts = parts
-        self.held: list[TokenSets] = []
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
         self.count = 0
 
     def add(self, sets: TokenSets) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,8 @@ class FirstTokens:
         rank = np.arange(len(sets.token)) - np.repeat(np.cumsum(sets.size) - sets.size, sets.size)
         first = (rank < kept_tokens(sets.size)[sets.owner]) & (sets.size >= LEAST_SIZE)[sets.owner]
         if first.any():
-            self.held.append(sets._replace(token=sets.token[first], owner=sets.owner[first]))
+            short = sets.name >> SIZE_BITS << SIZE_BITS | np.minimum(sets.size, (1 << SIZE_BITS) - 1)
+            self.held.append((sets.token[first], short[sets.owner[first]]))
             self.count += first.sum()
         if self.count > TASK_TOKENS:
             yield from self.rest()
@@ -142,8 +143,7 @@ class FirstTokens:
         """Packed rows of the sets taken since the last ones."""
         if not self.held:
             return
-        token = np.concatenate([s.token for s in self.held])
-        short = np.concatenate([(s.name >> SIZE_BITS << SIZE_BITS | np.minimum(s.size, (1 << SIZE_BITS) - 1))[s.owner] for s in self.held])
+        token, short = (np.concatenate(x) for x in zip(*self.held, strict=True))
         self.held, self.count = [], 0
         order = np.lexsort((short, token))
         token, short = token[order], short[order]
@@ -179,8 +179,11 @@ def shared_tokens(packed: DataFrame, parts: int) -> DataFrame:
     def keep_shared(part: pa.Table) -> pa.Table:
         number = part.column("part")[0].as_py()
         token, short = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("tokens", np.uint32), ("names", np.int64)))
-        order = np.argsort(token, kind="stable")
+        order = np.lexsort((short, token))
         token, short = token[order], short[order]
+        # Copies of a set in several tasks have sent the same entries.
+        new = np.r_[True, (token[1:] != token[:-1]) | (short[1:] != short[:-1])]
+        token, short = token[new], short[new]
         first = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
         shared = (np.minimum.reduceat(short, first) != np.maximum.reduceat(short, first)) | np.logical_or.reduceat(short == 0, first)
         kept = np.repeat(shared, np.diff(np.append(first, len(token)))) & (short != 0)
