@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ ORDER = 3
 #: Share of a word's count that is left to unseen words where no word was seen once, or none twice.
 DISCOUNT = 0.5
 BLOCK_TOKENS = 2_000_000
+#: Tokens of a text that are walked one after the other; the stretches of all texts are walked side by side.
+STRETCH = 512
 #: The code that stands for the end of a text.
 END = np.uint64(1)
 
@@ -178,6 +181,105 @@ def after_history(shorter: np.ndarray, times: np.ndarray, seen: np.ndarray, fres
     return (1 - backoff) * times / np.maximum(seen, 1) + backoff * shorter
 
 
+class Automaton(NamedTuple):
+    """States are histories, 0 the empty one; each arc belongs to a state and a word.
+
+    ``arcs`` are the numbers ``state * n_words + word`` in rising order, with the log10
+    ``chance`` of the word and the state to which the arc ``leads``.  Every other word takes
+    the failure arc of a state to the shorter history ``fails``, at the log10 ``weight``.
+    """
+
+    n_words: int
+    arcs: np.ndarray
+    chance: np.ndarray
+    leads: np.ndarray
+    fails: np.ndarray
+    weight: np.ndarray
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each word in its state, and the states that follow."""
+        gained, arc = np.zeros(len(state)), np.empty(len(state), np.int64)
+        left = np.arange(len(state))
+        while len(left):
+            wanted = state * self.n_words + word[left]
+            found = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            missed = self.arcs[found] != wanted
+            arc[left[~missed]] = found[~missed]
+            left, state = left[missed], state[missed]
+            gained[left] += self.weight[state]
+            state = self.fails[state]
+        return gained + self.chance[arc], self.leads[arc]
+
+    def walk(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log10 probability of every text, from one pass from left to right that carries the state.
+
+        A state depends on the last words only, so each stretch of a long text starts these few words earlier.
+        """
+        pieces = -(-lengths // STRETCH)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        begin = (np.cumsum(lengths) - lengths)[text]
+        first = begin + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        stop = np.minimum(first + STRETCH, begin + lengths[text])
+        at = np.maximum(first - ORDER + 1, begin)
+        longest = np.argsort(at - stop, kind="stable")
+        text, first, at, steps = text[longest], first[longest], at[longest], (stop - at)[longest]
+        state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for step in range(steps[0] if len(steps) else 0):
+            walking = np.searchsorted(-steps, -step)
+            place = at[:walking] + step
+            gained, state = self.step(state[:walking], tokens[place])
+            total[:walking] += np.where(place >= first[:walking], gained, 0)
+        return np.bincount(text, total, len(lengths))
+
+
+class Learned(NamedTuple):
+    """What all blocks share: tokens and distinct words learned from, the count given to unseen words, and ``fresh`` by length."""
+
+    n_train: int
+    distinct: int
+    taken: float
+    fresh: dict[int, float]
+
+
+def build_automaton(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, known: dict[int, np.ndarray], learned: Learned) -> Automaton:
+    """The part of the automaton that the texts of a block can reach.
+
+    ``known`` has the counts of the block's distinct n-grams by length, in the order of their codes.
+    """
+    n_words = int(tokens.max()) + 1
+    arcs, chances, leads, fails, weights = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+    n_states = 1
+    for length in range(1, ORDER + 1):
+        last, code = ngrams(words, lengths, length)
+        if not len(last):
+            break
+        _, shown, which = np.unique(code, return_index=True, return_inverse=True)
+        del code
+        times, place = known[length], last[shown]
+        if length == 1:
+            source = shorter = np.zeros(len(times), np.int64)
+            kept = np.ones(len(times), bool)
+            chance = np.where(times > 0, times - learned.taken, learned.taken * learned.distinct) / learned.n_train if learned.n_train else kept.astype(float)
+        else:
+            history, suffix = number[place - 1], number[place]
+            source, shorter, kept = state[history], state[suffix], times > 0
+            chance = after_history(chance[suffix], times, seen[history], learned.fresh[length])
+        state, seen = shorter, times
+        if length < ORDER:
+            state = np.where(times > 0, n_states + np.arange(len(times)), shorter)
+            fails.append(shorter)
+            weights.append((learned.fresh.get(length + 1, 1.0) - 1) * np.log10(1.0 + times))
+            n_states += len(times)
+            number = np.zeros(len(words), np.int32)
+            number[last] = which
+        arcs.append(source[kept] * n_words + tokens[place[kept]])
+        chances.append(np.log10(chance[kept] + 1e-300))
+        leads.append(state[kept])
+    joined = np.concatenate(arcs)
+    order = np.argsort(joined)
+    return Automaton(n_words, joined[order], np.concatenate(chances)[order], np.concatenate(leads)[order], np.concatenate(fails), np.concatenate(weights))
+
+
 def score_texts(documents: DataFrame) -> DataFrame:
     """Log10 probability of every text; ``documents`` has ``doc_id, text, held``.
 
@@ -204,25 +306,18 @@ def score_texts(documents: DataFrame) -> DataFrame:
     distinct, once, twice = found.get(1, (0, 0, 0))
     taken = once / (once + 2 * twice) if once and twice else DISCOUNT
     fresh = {length: ones / max(kinds, 1) for length, (kinds, ones, _) in found.items()}
+    learned = Learned(n_train, distinct, taken, fresh)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 lengths, tokens = _unpack(row["lengths"], np.int64), _unpack(row["tokens"], np.int32)
                 words = _unpack_rising(row["words"])[tokens]
-                for length in range(1, ORDER + 1):
-                    last, code = ngrams(words, lengths, length)
-                    if not len(last):
-                        break
-                    known = np.concatenate([_unpack(c["counts"], np.int64) for c in row["known"] if c["length"] == length])
-                    times = known[np.unique(code, return_inverse=True)[1]]
-                    if length == 1:
-                        count = times
-                        chance = np.where(count > 0, count - taken, taken * distinct) / n_train if n_train else np.ones(len(count))
-                    else:
-                        chance[last] = after_history(chance[last], times, seen[last - 1], fresh[length])
-                    seen = np.zeros(len(words), np.int64)
-                    seen[last] = times
+                parts_of = {n: [_unpack(c["counts"], np.int64) for c in row["known"] if c["length"] == n] for n in range(1, ORDER + 1)}
+                known = {n: np.concatenate(counts) for n, counts in parts_of.items() if counts}
+                del parts_of
+                count = known[1][np.unique(ngrams(words, lengths, 1)[1], return_inverse=True)[1]]
+                total = build_automaton(words, tokens, lengths, known, learned).walk(tokens, lengths)
                 start = np.cumsum(lengths) - lengths
                 base = np.log10((count + 1) / (n_train + distinct + 1))
                 yield pa.RecordBatch.from_arrays(
@@ -233,7 +328,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
                         pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
                         pa.array(np.full(len(lengths), n_train, np.int64)),
                         pa.array(np.add.reduceat(base, start)),
-                        pa.array(np.add.reduceat(np.log10(chance + 1e-300), start)),
+                        pa.array(total),
                     ],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )

@@ -280,3 +280,13 @@ def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert jaccard_join.near_duplicates(none).count() == line_dedup.without_repeated_lines(none).count() == 0
     assert language_model.score_texts(none.withColumn("held", F.lit(False))).count() == packing.pack_documents(none, VOCABULARY).count() == 0
+
+
+def test_language_model_carries_its_state_over_long_texts(spark, monkeypatch):
+    """Stretches of any length give the score of one unbroken walk."""
+    texts = [_prose(1, 3000), _prose(2, 20), f"{_prose(1, 3000)} {_prose(2, 20)}", "", None]
+    rows = spark.createDataFrame([(i, t, i > 1) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    cut = {r.doc_id: r.score for r in language_model.score_texts(rows).collect()}
+    monkeypatch.setattr(language_model, "STRETCH", 1 << 20)
+    whole = {r.doc_id: r.score for r in language_model.score_texts(rows).collect()}
+    assert cut == pytest.approx(whole)
