@@ -240,6 +240,48 @@ def test_page_text_of_mixed_layouts(spark):
     assert found == {i: f"story {i}" for i in range(5)}
 
 
+def _extracted(spark, pages: list[str], host: str = "a.example") -> list[str]:
+    rows = [(i, f"https://{host}/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    assert all(r.n_chars == len(r.text) for r in found)
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_page_text_finds_a_template_without_telling_names(spark):
+    """A host's menu and legal line are plain elements; more pages than one part of a host holds."""
+    stories = [[_prose(3 * i + k, 12 + i % 9) for k in range(1 + i % 3)] for i in range(500)]
+    pages = [
+        "<body><div class='top-links'><a href='/'>Home</a> <a href='/n'>News today</a></div><div><h2>{}</h2>{}</div><div>All rights reserved {}</div>".format(
+            f"Story {i}", "".join(f"<p>{p}" for p in story), "by Example Ltd"
+        )
+        for i, story in enumerate(stories)
+    ]
+    assert _extracted(spark, pages) == ["\n".join([f"Story {i}", *story]) for i, story in enumerate(stories)]
+
+
+def test_page_text_leaves_out_menus_that_differ(spark):
+    pages = [f"<div class='top'><a>{_prose(i, 2)}</a><a>{_prose(i + 50, 2)}</a></div><div><p>{_prose(i + 100, 30)}</p></div>" for i in range(6)]
+    assert _extracted(spark, pages) == [_prose(i + 100, 30) for i in range(6)]
+
+
+def test_page_text_keeps_all_of_an_article(spark):
+    page = (
+        "<header>Site</header><article><header class='post-header'><h1>Headline</h1></header><p title=\"a>b\">Body</p><p class='notice'>Accept</p>"
+        "<section class='related work'><p>Earlier studies</section><div class='related'><a>More stories</a></div><div class='comments'>First!</div></article>"
+    )
+    assert _extracted(spark, [page]) == ["Headline\nBody\nEarlier studies"]
+    assert _extracted(spark, [page] * 5) == ["Headline\nBody\nEarlier studies"] * 5
+
+
+def test_template_classes_keep_order_and_nest():
+    """Tokens that swap places between pages aren't the template's, nor are single ones."""
+    pages = [page_text.read_page(f"<div>top {w}<ul>{'<li>item one' * n}</ul> end</div>") for n, w in enumerate(["x left right", "y right left", "z left right"], 1)]
+    template = page_text.deduce_template(pages)
+    assert {"div|top", "div|end", "ul|item", "ul|one", ">div"} <= template
+    assert len({"div|left", "div|right"} & template) < 2 and not {"div|x", "div|y"} & template
+    assert page_text.deduce_template(pages[:2]) == set()
+
+
 def test_toxicity_tolerates_inserted_characters():
     """The insults are the made-up words of the labelled texts."""
     texts = [f"{_prose(i, 40)} grobnik {_prose(i + 500, 20)}." for i in range(40)] + [f"{_prose(i, 60)}." for i in range(100, 180)]
