@@ -194,6 +194,34 @@ def test_pseudonyms_of_grouped_numbers(spark):
     assert digits[5] == digits[6] == digits[7]
 
 
+def _iban_rest(account: str) -> int:
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def test_pseudonyms_of_accounts_dates_and_national_numbers(spark):
+    """All personal values are made up for the test or are published examples."""
+    values = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "12/31/1999", "020 7946 0958", "+44 20 7946 0958", "(030) 1234567"]
+    kept = ["DE88370400440532013000", "13/32/1999", "12/31/1899", "PAGE12 OF 2000"]
+    rows = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(values + kept)], "doc_id long, text string")
+    found = [r for r in pseudonyms.with_pseudonyms(rows, "key").orderBy("doc_id").collect()]
+    fresh = [r.text[4:-4] for r in found]
+    assert [r.n_pseudonyms for r in found] == [1] * len(values) + [0] * len(kept) and fresh[len(values) :] == kept
+    assert all(a != b and len(a) == len(b) for a, b in zip(fresh, values, strict=False))
+    assert fresh[0] == fresh[1].replace(" ", "") and fresh[0][:2] == "DE" and [_iban_rest(a) for a in fresh[:3]] == [1, 1, 1]
+    assert "".join(fresh[4].split())[1:] == "".join(fresh[5].split())[3:]
+
+
+def test_pseudonyms_of_month_first_dates_are_a_permutation(spark):
+    days = spark.range(0, 73_000).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "MM/dd/yyyy").alias("text"))
+    days = days.where("substring(text, 4, 2) > '12'").sample(0.2, 1)
+    found = pseudonyms.with_pseudonyms(days, "key").agg(
+        F.count("*"), F.countDistinct("text"), F.count(F.when(F.substring("text", 4, 2) > "12", F.try_to_timestamp("text", F.lit("MM/dd/yyyy"))))
+    )
+    rows, distinct, valid = found.first()
+    assert rows == distinct == valid
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(60)] + [(60, None), (61, [1.0, None]), (62, [float("nan")])]
