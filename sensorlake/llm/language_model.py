@@ -35,6 +35,8 @@ DISCOUNT = 0.5
 BLOCK_TOKENS = 2_000_000
 #: Tokens of a text that are walked one after the other; the stretches of all texts are walked side by side.
 STRETCH = 512
+#: Texts of a block whose automaton is held at a time begin within so many tokens.
+HELD_TOKENS = 500_000
 #: The code that stands for the end of a text.
 END = np.uint64(1)
 
@@ -241,10 +243,10 @@ class Learned(NamedTuple):
     fresh: dict[int, float]
 
 
-def build_automaton(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, known: dict[int, np.ndarray], learned: Learned) -> Automaton:
-    """The part of the automaton that the texts of a block can reach.
+def build_automaton(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, counts: list[np.ndarray], learned: Learned) -> Automaton:
+    """The part of the automaton that the given texts can reach.
 
-    ``known`` has the counts of the block's distinct n-grams by length, in the order of their codes.
+    ``counts`` tells for each length, from one, how often the n-gram that ends at each token was seen.
     """
     n_words = int(tokens.max()) + 1
     arcs, chances, leads, fails, weights = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
@@ -254,8 +256,8 @@ def build_automaton(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray,
         if not len(last):
             break
         _, shown, which = np.unique(code, return_index=True, return_inverse=True)
-        del code
-        times, place = known[length], last[shown]
+        place = last[shown]
+        times = counts[length - 1][place]
         if length == 1:
             source = shorter = np.zeros(len(times), np.int64)
             kept = np.ones(len(times), bool)
@@ -313,11 +315,23 @@ def score_texts(documents: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 lengths, tokens = _unpack(row["lengths"], np.int64), _unpack(row["tokens"], np.int32)
                 words = _unpack_rising(row["words"])[tokens]
-                parts_of = {n: [_unpack(c["counts"], np.int64) for c in row["known"] if c["length"] == n] for n in range(1, ORDER + 1)}
-                known = {n: np.concatenate(counts) for n, counts in parts_of.items() if counts}
-                del parts_of
-                count = known[1][np.unique(ngrams(words, lengths, 1)[1], return_inverse=True)[1]]
-                total = build_automaton(words, tokens, lengths, known, learned).walk(tokens, lengths)
+                counts = []
+                for length in range(1, ORDER + 1):
+                    last, code = ngrams(words, lengths, length)
+                    counts.append(np.zeros(len(words), np.int64))
+                    if len(last):
+                        known = np.concatenate([_unpack(c["counts"], np.int64) for c in row["known"] if c["length"] == length])
+                        counts[-1][last] = known[np.unique(code, return_inverse=True)[1]]
+                        del known
+                    del last, code
+                count, total = counts[0], []
+                ends = np.cumsum(lengths)
+                cuts = np.flatnonzero(np.diff((ends - lengths) // HELD_TOKENS, prepend=-1))
+                for first, stop in zip(cuts, [*cuts[1:], len(lengths)], strict=True):
+                    texts, held = slice(first, stop), slice(ends[first] - lengths[first], ends[stop - 1])
+                    machine = build_automaton(words[held], tokens[held], lengths[texts], [c[held] for c in counts], learned)
+                    total.append(machine.walk(tokens[held], lengths[texts]))
+                    del machine
                 start = np.cumsum(lengths) - lengths
                 base = np.log10((count + 1) / (n_train + distinct + 1))
                 yield pa.RecordBatch.from_arrays(
@@ -328,7 +342,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
                         pa.array(np.add.reduceat((count > 0).astype(np.int64), start)),
                         pa.array(np.full(len(lengths), n_train, np.int64)),
                         pa.array(np.add.reduceat(base, start)),
-                        pa.array(total),
+                        pa.array(np.concatenate(total)),
                     ],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )

@@ -358,5 +358,6 @@ def test_language_model_carries_its_state_over_long_texts(spark, monkeypatch):
     rows = spark.createDataFrame([(i, t, i > 1) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
     cut = {r.doc_id: r.score for r in language_model.score_texts(rows).collect()}
     monkeypatch.setattr(language_model, "STRETCH", 1 << 20)
+    monkeypatch.setattr(language_model, "HELD_TOKENS", 100)
     whole = {r.doc_id: r.score for r in language_model.score_texts(rows).collect()}
     assert cut == pytest.approx(whole)
