@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from sensorlake.llm.words import _powers, mix
+from sensorlake.llm.words import mix, span_codes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -118,10 +118,7 @@ class PieceTokenizer:
         begins = np.r_[0, np.cumsum([len(p) for p in parts])[:-1]]
         start = piece_starts(chars, begins, np.array(whole))
         end = np.append(start[1:], len(chars))
-        up, down = _powers(1 << max(20, int(len(chars)).bit_length()))
-        total = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum(_characters()[1][chars] * up[: len(chars)], out=total[1:])
-        codes, first, piece = np.unique((total[end] - total[start]) * down[start], return_index=True, return_inverse=True)
+        codes, first, piece = np.unique(span_codes(chars, _characters()[1], start, end), return_index=True, return_inverse=True)
         if len(self.codes) > REMEMBERED:
             self._forget()
         new = np.ones(len(codes), bool)

@@ -56,6 +56,27 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def span_codes(symbols: np.ndarray, codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One code for each span of ``symbols``, made from their entries in ``codes`` and their order.
+
+    Spans rise and don't overlap.  Symbols are taken a slice at a time, so that a very long
+    text needs little more memory than its spans do; a span may reach over any number of slices.
+    """
+    up, down = _powers(SLICE_BYTES)
+    found = np.zeros(len(begin), np.uint64)
+    for start in range(0, len(symbols), SLICE_BYTES):
+        part = codes[symbols[start : start + SLICE_BYTES]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * up[: len(part)], out=total[1:])
+        here = slice(np.searchsorted(end, start, side="right"), np.searchsorted(begin, start + len(part)))
+        first, stop = np.maximum(begin[here] - start, 0), np.minimum(end[here] - start, len(part))
+        piece = (total[stop] - total[first]) * down[first]
+        if len(piece) and begin[here][0] < start:
+            piece[:1] *= np.uint64(pow(_BASE, int(start - begin[here][0]), 1 << 64))
+        found[here] += piece
+    return found
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row and where each begins (one more: the end); null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -80,10 +101,7 @@ def split_words(texts: pa.Array, inside: np.ndarray) -> Words:
     ends = np.append(filled[1:], len(data)) - 1
     last[ends] = within[ends]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
-    code = mix((total[end] - total[begin]) * down[begin])
+    code = mix(span_codes(data, _CODES, begin, end))
     row = np.searchsorted(offsets, begin, side="right") - 1
     return Words(code, row, begin, end, np.bincount(row, minlength=len(texts)))
 
@@ -108,8 +126,9 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
             tail = np.where(more, tail * np.uint64(_BASE) + code[at], tail)
         tail = tail + words.per_row[short].astype(np.uint64)
         joined, rows = np.append(joined, tail), np.append(rows, short)
-    order = np.argsort(rows, kind="stable")
-    return mix(joined[order]), rows[order]
+        order = np.argsort(rows, kind="stable")
+        joined, rows = joined[order], rows[order]
+    return mix(joined), rows
 
 
 def in_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
