@@ -230,7 +230,7 @@ class EventTimeIngest:
     def start(self, source: TopicSource, checkpoint: str, trigger: dict | None = None):
         """Start the query.  A topic position that the source holds several times counts once, whatever batches its copies are in."""
         self.checkpoint = checkpoint.rstrip("/")
-        writer = positions_once(self.spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        writer = positions_once(self.spark, source, checkpoint).writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
         writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
         return writer.start()
 

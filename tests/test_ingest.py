@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from made_up import message
+from made_up import message, messages
 from oracle import assert_matches_sql, spark_frame, assert_same_rows
 from sensorlake.plans import ingest as plans
 from sensorlake.session import work_path
 from sensorlake.sources.topic import TopicSource, topic_dump
+from sensorlake.streaming import topic_jobs
 from sensorlake.streaming.event_time import EventTimeIngest
 
 CASES = [
@@ -31,6 +32,15 @@ def test_latest_start_skips_existing_records(spark, small_dir):
     assert plans.topic_read(spark, small_dir, starting="latest").count() == 0
 
 
+def test_restart_from_latest_reads_what_arrived_in_between(spark):
+    folder, target, checkpoint = (work_path(spark, f"latest-{name}") for name in ("topic", "landed", "checkpoint"))
+    source = TopicSource("parquet", path=folder, starting="latest")
+    for offsets in ([0, 1], [2, 3], [4]):
+        messages(spark, [(n, n, {}) for n in offsets]).write.mode("append").parquet(folder)
+        topic_jobs.land_raw_messages(spark, source, target, checkpoint)
+    assert sorted(r[0] for r in spark.read.parquet(target).select("offset").collect()) == [2, 3, 4]
+
+
 def test_restart_replays_nothing(spark, small_dir):
     base, checkpoint = work_path(spark, "ingest-restart"), work_path(spark, "ingest-restart-ck")
     job = EventTimeIngest(spark, base, console=False)
