@@ -28,6 +28,15 @@ def test_matches_sql(spark, tables_dir, job, sql):
     assert_matches_sql(job(spark, tables_dir), tables_dir, sql)
 
 
+@pytest.mark.parametrize("starting,expected", [("earliest", 3), ("latest", 0)])
+def test_topic_stored_as_a_folder_of_part_files(spark, starting, expected):
+    folder = work_path(spark, "part-files")
+    messages(spark, [(n, n, {}) for n in range(3)]).repartition(2).write.parquet(f"{folder}/sensor_messages.parquet")
+    assert plans.topic_read(spark, folder, starting=starting).count() == expected
+    if starting == "earliest":
+        assert plans.raw_message_landing(spark, folder).count() == expected
+
+
 def test_latest_start_skips_existing_records(spark, small_dir):
     assert plans.topic_read(spark, small_dir, starting="latest").count() == 0
 
