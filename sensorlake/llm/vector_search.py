@@ -4,9 +4,8 @@ Vectors lie in blocks.  In a block every dimension is a list sorted by value, wh
 reads from the end that scores best for it, all lists in step.  What has been read gives each
 vector a lower bound (unread values count as the worst of their list) and an upper bound
 (they count as the last value read).  Vectors whose upper bound is below the k-th best lower
-bound are out.  Reading stops as soon as it would cost more to read on than to complete the
-scores of those still in; the best of them are returned.  So vectors that the bounds tell apart
-early cost little, and those that they don't cost no more than twice a plain product.
+bound are out.  Reading goes on until only the k best are left, or to the end of the lists, where
+the bounds are the scores.  Only the vectors left then are looked up, for their exact scores.
 
 Queries and vectors meet as blocks of bounded size, each pair of blocks in a task of its own.
 """
@@ -24,8 +23,8 @@ from sensorlake.session import table_path
 
 BEST = 5
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 4096
-#: Products that take as long as reading one list entry.
-ENTRY_COST = 64
+#: Queries that read the lists of a block side by side.
+TOGETHER = 256
 
 
 class SortedLists:
@@ -33,33 +32,46 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, order, axis=0)
+        self.place = np.argsort(order, axis=0)
+
+    def bounds(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors as known after ``depth`` entries of each list, unread values at their worst and at their best.
+
+        The left half of the columns is read from the greatest value down, the right half from the least up.
+        """
+        down, up = self.place >= len(self.ids) - depth, self.place < depth
+        worst = np.where(down, self.vectors, self.values[0]), np.where(up, self.vectors, self.values[-1])
+        best = np.where(down, self.vectors, self.values[-depth]), np.where(up, self.vectors, self.values[depth - 1])
+        return np.hstack(worst), np.hstack(best)
+
+    def search_all(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query ids and scores of the ``k`` best vectors but its own, ties to smaller ids."""
+        count, found = len(self.ids), [None] * len(queries)
+        sides = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        reading, depth = np.arange(len(queries)), min(4 * k, count)
+        while len(reading):
+            worst, best = self.bounds(depth)
+            still = []
+            for part in np.split(reading, range(TOGETHER, len(reading), TOGETHER)):
+                lower, upper = sides[part] @ worst.T, sides[part] @ best.T
+                own = self.ids == query_ids[part, None]
+                lower[own] = -np.inf if lower.dtype.kind == "f" else np.iinfo(lower.dtype).min
+                least = np.partition(lower, -min(k, count), axis=1)[:, -min(k, count), None]
+                left = (upper >= least) & ~own
+                decided = (left.sum(axis=1) <= k) | (depth == count)
+                still.append(part[~decided])
+                for query, open_ in zip(part[decided], left[decided], strict=True):
+                    ids, scores = self.ids[open_], self.vectors[open_] @ queries[query]
+                    first = np.lexsort((ids, -scores))[:k]
+                    found[query] = ids[first], scores[first].astype(np.int64)
+            reading, depth = np.concatenate(still), min(4 * depth, count)
+        return found
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but the query's own, ties to smaller ids."""
-        count = len(self.ids)
-        read = np.flatnonzero(query)
-        forward = query[read] < 0
-        worst = (query[read] * np.where(forward, self.values[-1, read], self.values[0, read])).astype(float)
-        other = self.ids != query_id
-        open_, depth = other, 4 * k
-        while len(read) and other.sum() > k:
-            step = np.arange(min(depth, count))[:, None]
-            at = np.where(forward, step, count - 1 - step)
-            who = self.order[at, read].ravel()
-            gained = (self.values[at, read] * query[read]).astype(float)
-            lower = worst.sum() + np.bincount(who, (gained - worst).ravel(), count)
-            upper = gained[-1].sum() + np.bincount(who, (gained - gained[-1]).ravel(), count)
-            least = np.partition(lower[other], -k)[-k]
-            open_ = other & (upper >= least)
-            depth *= 2
-            if depth >= count or open_.sum() <= ENTRY_COST * depth:
-                break
-        many = 4 * open_.sum() > count  # then picking them out takes longer than a few products more
-        ids, scores = self.ids[open_], (self.vectors @ query)[open_] if many else self.vectors[open_] @ query
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best].astype(np.int64)
+        """``search_all`` for one query."""
+        return self.search_all(np.array([query_id]), query[None], k)[0]
 
 
 def whole_numbers(embeddings: DataFrame) -> DataFrame:
@@ -99,7 +111,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = BEST) -> DataFrame:
         found = []
         if not asks.all():
             block = SortedLists(ids[~asks], vectors[~asks])
-            found = [(i, *block.search(i, v, k)) for i, v in zip(ids[asks], vectors[asks], strict=True)]
+            found = [(i, *hits) for i, hits in zip(ids[asks], block.search_all(ids[asks], vectors[asks], k), strict=True)]
         joined = [np.concatenate([f[j] for f in found]) if found else np.zeros(0, np.int64) for j in (1, 2)]
         return pa.table({"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64), "vec_id": joined[0], "score": joined[1]})
 

@@ -254,6 +254,28 @@ def test_vector_search_leaves_hopeless_vectors_out():
     assert ids.tolist() == np.lexsort((np.arange(4000), -(vectors @ monotone)))[:5].tolist() and completed == [5]
 
 
+@pytest.mark.parametrize("kind", [float, np.int64])
+def test_vector_search_reads_lists_until_the_best_are_decided(kind):
+    """Evenly spread vectors keep many candidates for long; still only the best are looked up at the end."""
+    rng = np.random.default_rng(5)
+    vectors, ids = rng.integers(-500, 500, (1000, 16)).astype(kind), np.arange(1000)
+    looked_up = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            looked_up.append(len(self))
+            return np.asarray(self) @ other
+
+    lists = vector_search.SortedLists(ids, vectors)
+    lists.vectors = vectors.view(Counted)
+    for query in range(20):
+        scores = vectors @ vectors[query]
+        expected = [i for i in np.lexsort((ids, -scores)) if i != query][:5]
+        found, found_scores = lists.search(query, vectors[query], 5)
+        assert found.tolist() == expected and found_scores.tolist() == scores[expected].tolist()
+    assert looked_up == [5] * 20
+
+
 def test_page_text(spark):
     page = "<html><body><nav><a>Menu</a></nav><article><h1>A &amp; b</h1><p>One <b>two</b><p>three {}</article><div class='comments'>No</div></body></html>"
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(3)] + [(3, None, None), (4, "https://b.example", "<p>alone<script>x")]
