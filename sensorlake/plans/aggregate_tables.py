@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.timebuckets import floor_seconds
 from sensorlake.operators.messages import first_arrival_per_key, strict_readings
-from sensorlake.operators.windows import sliding_stats
+from sensorlake.operators.windows import deal_by_hour, dealt_sliding_stats, sliding_stats
 from sensorlake.plans.topic_reports import DECODED_MESSAGES_CTE
 from sensorlake.schemas import AGGREGATE_COLUMNS, READING_COLUMNS, SERIES
 from sensorlake.session import work_path
@@ -129,9 +129,9 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aggregate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute sliding rows from the raw table (identical rows once, NULL device
     types skipped) and upsert them, repairing zero-seeded and missing rows."""
-    source = readings(spark, tables_dir).select(*READING_COLUMNS).dropDuplicates().where(F.col("device_type").isNotNull())
+    stored = readings(spark, tables_dir).select(*READING_COLUMNS).where(F.col("device_type").isNotNull())
     table = stored_keyed_table(spark, tables_dir)
-    table.merge(sliding_stats(source))
+    table.merge(dealt_sliding_stats(deal_by_hour(stored, stored.count()).dropDuplicates()))
     return table.read()
 
 

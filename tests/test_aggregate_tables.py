@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches_sql, assert_same_rows, spark_frame
+from sensorlake.operators import windows
 from sensorlake.plans import aggregate_tables as plans
 from sensorlake.schemas import AGGREGATE_SCHEMA
 from sensorlake.session import work_path
 from sensorlake.sinks.keyed import AppendTable, KeyedTable
+from sensorlake.sources.tables import readings
 
 CASES = [
     (plans.upsert_aggregates, plans.UPSERT_AGGREGATES_SQL),
@@ -90,3 +92,13 @@ def test_append_skips_committed_batches(spark):
     table.append(one.unionByName(two))
     table.append(one.unionByName(two))
     assert sorted(r.sensor_type for r in table.read().collect()) == ["a", "b"]
+
+
+def test_sliding_stats_of_dealt_readings_need_one_shuffle_into_bounded_tasks(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_READINGS", 1000)
+    source = readings(spark, mid_dir)
+    dealt = windows.deal_by_hour(source, source.count()).dropDuplicates()
+    found = windows.dealt_sliding_stats(dealt)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+    assert_same_rows(spark_frame(found), spark_frame(windows.sliding_stats(source.dropDuplicates())))
