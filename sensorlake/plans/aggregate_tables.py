@@ -21,7 +21,7 @@ from sensorlake.schemas import AGGREGATE_COLUMNS, READING_COLUMNS, SERIES
 from sensorlake.session import work_path
 from sensorlake.sinks.console import print_rows
 from sensorlake.sinks.keyed import AppendTable, KeyedTable
-from sensorlake.sources.tables import aggregate_updates, aggregates, messages, readings
+from sensorlake.sources.tables import aggregate_updates, aggregates, messages, read_table, readings
 
 log = logging.getLogger(__name__)
 
@@ -119,10 +119,10 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding statistics for all valid topic readings (first arrival per key, no
     lateness rule), upserted into the aggregates table."""
     valid = strict_readings(messages(spark, tables_dir), dedupe=False)
-    firsts = first_arrival_per_key(valid)
-    rows = sliding_stats(firsts)
+    valid = deal_by_hour(valid, read_table(spark, tables_dir, "sensor_messages").count())
+    firsts = first_arrival_per_key(valid, ["_hour", "time", "device_id", "sensor_type"])
     table = stored_keyed_table(spark, tables_dir)
-    table.merge(rows)
+    table.merge(dealt_sliding_stats(firsts))
     return table.read()
 
 
