@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.llm.words import ALPHANUMERIC, as_list, in_slices, mix, split_words
+from sensorlake.llm.words import ALPHANUMERIC, as_list, in_slices, map_texts, mix, split_words
 from sensorlake.session import table_path
 
 WINDOW = 10
@@ -172,7 +172,7 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = WINDOW,
                     kept = [part.column(c) for c in columns]
                     yield pa.RecordBatch.from_arrays([*kept, *_mark(part, "text", searches, ids, earlier)], [*columns, *FOUND.names])
 
-        found = found.mapInArrow(mark, T.StructType([*documents.select(*columns).schema, *FOUND]))
+        found = map_texts(found, mark, T.StructType([*documents.select(*columns).schema, *FOUND]))
     return found
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sensorlake.llm.shared_tokens import if_small
 from sensorlake.llm.toxicity import labelled_sample
-from sensorlake.llm.words import NOT_SPACE, _BASE, in_slices, mix, split_words
+from sensorlake.llm.words import NOT_SPACE, _BASE, in_slices, map_texts, mix, split_words
 from sensorlake.session import table_path, work_path
 
 BINS = 1 << 16
@@ -75,7 +75,7 @@ def raw_counts(documents: DataFrame) -> np.ndarray:
                 total += np.bincount(_bins(part.column("text"))[0], minlength=BINS)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["bin", "times"])
 
-    counted = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "bin long, times long")
+    counted = map_texts(documents.select(F.col("text").cast("string").alias("text")), count, "bin long, times long")
     total = np.zeros(BINS)
     for bin_, times in counted.groupBy("bin").agg(F.sum("times")).collect():
         total[bin_] = times
@@ -119,7 +119,7 @@ def _with_importance(documents: DataFrame, weights: Weights) -> DataFrame:
                 found = pa.array(_importance(sent.value, part.column("text")))
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*columns, "importance"])
 
-    return documents.mapInArrow(score, T.StructType([*documents.schema, T.StructField("importance", T.DoubleType())]))
+    return map_texts(documents, score, T.StructType([*documents.schema, T.StructField("importance", T.DoubleType())]))
 
 
 def draw_key(importance: str = "importance") -> F.Column:

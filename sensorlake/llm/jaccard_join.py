@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
 from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, least_common, name_and_pack, short_name, token_sets
-from sensorlake.llm.words import NOT_SPACE, as_list, in_slices, mix, runs, split_words
+from sensorlake.llm.words import NOT_SPACE, as_list, in_slices, map_texts, mix, runs, split_words
 from sensorlake.session import table_path, work_path
 
 #: Sets that hold a token before it counts as frequent.
@@ -154,7 +154,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first.join(possible, short_name(F.col("name"), F.col("n_shingles")) == F.col("short")).select("document").write.parquet(path)
     possible = if_small(spark.read.parquet(path))
     path = work_path(spark, "whole-sets")
-    documents.join(possible, F.col("doc_id") == F.col("document")).mapInArrow(_whole_sets, "document long, tokens array<long>").write.parquet(path)
+    held = documents.join(possible, F.col("doc_id") == F.col("document"))
+    map_texts(held, _whole_sets, "document long, tokens array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
 
     path = work_path(spark, "candidate-index")

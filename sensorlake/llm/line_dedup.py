@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.shared_tokens import SHINGLE_WORDS, TokenSets, if_small, name_and_pack, short_name, token_sets
-from sensorlake.llm.words import NOT_SPACE, Words, as_list, in_slices, runs, split_words, text_bytes
+from sensorlake.llm.words import NOT_SPACE, Words, as_list, in_slices, map_texts, runs, split_words, text_bytes
 from sensorlake.session import table_path, work_path
 
 
@@ -74,7 +74,7 @@ def _whole_sets(documents: DataFrame, lines: DataFrame) -> DataFrame:
                     ["doc_id", "line", "tokens"],
                 )
 
-    read = documents.join(wanted, "doc_id").mapInArrow(tokens, "doc_id long, line long, tokens array<long>")
+    read = map_texts(documents.join(wanted, "doc_id"), tokens, "doc_id long, line long, tokens array<long>")
     return read.dropDuplicates(["doc_id", "line"]).select(F.struct("doc_id", "line").alias("at"), F.size("tokens").alias("size"), "tokens")
 
 

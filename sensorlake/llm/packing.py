@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tokens import piece_tokenizer
-from sensorlake.llm.words import in_slices
+from sensorlake.llm.words import in_slices, map_texts
 from sensorlake.session import table_path, work_path
 
 SEQUENCE_TOKENS = 1024
@@ -64,7 +64,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, f"doc_id {key}, {PIECES}")
+    return map_texts(documents.select("doc_id", F.col("text").cast("string").alias("text")), encode, f"doc_id {key}, {PIECES}")
 
 
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

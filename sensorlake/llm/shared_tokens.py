@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import in_slices, mix
+from sensorlake.llm.words import in_slices, map_texts, mix
 from sensorlake.session import work_path
 
 SHINGLE_WORDS = 5
@@ -227,7 +227,7 @@ def name_and_pack(texts: DataFrame, named: Callable[[pa.RecordBatch], tuple[Toke
 
     path = work_path(texts.sparkSession, "token-sets")
     schema = ", ".join(f"{n} {'binary' if kind == pa.binary() else 'long'}" for n, kind in kinds.items())
-    texts.mapInArrow(read, schema).write.parquet(path)
+    map_texts(texts, read, schema).write.parquet(path)
     written = texts.sparkSession.read.parquet(path)
     return written.where("tokens IS NULL").select(*columns), shared_tokens(written.where("tokens IS NOT NULL").select("part", "tokens", "names"), parts)
 

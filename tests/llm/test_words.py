@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from sensorlake.llm import words
-from sensorlake.llm.words import ALPHANUMERIC, NOT_SPACE, split_words
+from sensorlake.llm.words import ALPHANUMERIC, NOT_SPACE, map_texts, split_words
 
 TEXTS = ["one  two\tOne", None, "", " ", "x" * 50, "x" * 49 + " x", "é-é two", "two"]
 
@@ -48,3 +48,14 @@ def test_long_text_needs_bounded_memory(text):
     finally:
         tracemalloc.stop()
     assert peak < 16 * len(text) + 40 * words.SLICE_BYTES
+
+
+def test_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    sizes = map_texts(texts, held, "rows long, bytes long").collect()
+    assert sum(r.rows for r in sizes) == 4000
+    assert max(r.bytes for r in sizes) < 5_000_000
