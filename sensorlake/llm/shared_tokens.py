@@ -197,11 +197,11 @@ def shared_tokens(packed: DataFrame, parts: int) -> DataFrame:
     schema = "short long, token long"
     across = packed.where("part IS NOT NULL").groupBy("part").applyInArrow(keep_shared, schema)
     shared = across.union(packed.where("part IS NULL").select("tokens", "names").mapInArrow(unpack, schema)).distinct()
-    possible = _with_enough(shared)
+    possible = shared.groupBy("short").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= _enough())
     # Their tokens may have been shared with sets that are gone by now.
     tokens = possible.select("short", F.explode("tokens").alias("token"))
     again = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    return _with_enough(tokens.join(again, "token")).select("short")
+    return tokens.join(again, "token").groupBy("short").agg(F.count("*").alias("tokens")).where(F.col("tokens") >= _enough()).select("short")
 
 
 def name_and_pack(texts: DataFrame, named: Callable[[pa.RecordBatch], tuple[TokenSets, pa.RecordBatch]], columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -232,8 +232,7 @@ def name_and_pack(texts: DataFrame, named: Callable[[pa.RecordBatch], tuple[Toke
     return written.where("tokens IS NULL").select(*columns), shared_tokens(written.where("tokens IS NOT NULL").select("part", "tokens", "names"), parts)
 
 
-def _with_enough(tokens: DataFrame) -> DataFrame:
-    """``short, tokens`` of the sets that have as many tokens as a similar set shares."""
+def _enough() -> Column:
+    """How many of the tokens looked at a set ``short`` shares with a similar set, at least."""
     size = F.col("short").bitwiseAND((1 << SIZE_BITS) - 1)
-    least = F.floor((F.floor((4 * F.floor((4 * size + 4) / 5) + 4) / 5) + 7) / 8)
-    return tokens.groupBy("short").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least)
+    return F.floor((F.floor((4 * F.floor((4 * size + 4) / 5) + 4) / 5) + 7) / 8)

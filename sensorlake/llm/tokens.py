@@ -26,6 +26,8 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Pieces encoded at a time; an encoded piece takes a hundred times its own size until its ids are read.
+ENCODED_TOGETHER = 1_000
 
 
 @cache
@@ -90,7 +92,9 @@ class PieceTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        found = []
+        for start in range(0, len(pieces), ENCODED_TOGETHER):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[start : start + ENCODED_TOGETHER], add_special_tokens=False)]
         end = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + len(self.ids)
         begin = np.append(len(self.ids), end[:-1])
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, end[-1] - begin[0]))

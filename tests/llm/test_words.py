@@ -59,3 +59,12 @@ def test_texts_reach_python_a_few_megabytes_at_a_time(spark):
     sizes = map_texts(texts, held, "rows long, bytes long").collect()
     assert sum(r.rows for r in sizes) == 4000
     assert max(r.bytes for r in sizes) < 5_000_000
+
+
+def test_text_batches_fit_in_one_slice(spark):
+    def slices(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"slices": [len(list(words.in_slices(batch, "text")))]})
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    assert {r.slices for r in map_texts(texts, slices, "slices long").collect()} == {1}
